@@ -1,0 +1,59 @@
+"""Each job equals its reference SQL, run by DuckDB over the same files,
+on a regular extract and on one full of NULLs, repeats and repeated keys."""
+
+import pytest
+
+from tests.helpers import duck_rows, rows_of
+from tillwise.operators import reference_sql as ref
+from tillwise.plans import jobs
+
+PAIRS = {
+    "stage_customers": ref.STAGE_CUSTOMERS,
+    "stage_orders": ref.STAGE_ORDERS,
+    "stage_order_items": ref.STAGE_ORDER_ITEMS,
+    "stage_order_payments": ref.STAGE_ORDER_PAYMENTS,
+    "stage_order_reviews": ref.STAGE_ORDER_REVIEWS,
+    "stage_geolocation": ref.STAGE_GEOLOCATION,
+    "stage_products": ref.STAGE_PRODUCTS,
+    "stage_sellers": ref.STAGE_SELLERS,
+    "stage_category_translation": ref.STAGE_CATEGORY_TRANSLATION,
+    "customer_orders": ref.CUSTOMER_ORDERS,
+    "order_payments_summary": ref.ORDER_PAYMENTS_SUMMARY,
+    "customer_location_current": ref.CUSTOMER_LOCATION_CURRENT,
+    "order_item_keys": ref.ORDER_ITEM_KEYS,
+    "order_items_enriched": ref.ORDER_ITEMS_ENRICHED,
+    "as_of_date": ref.AS_OF_DATE,
+    "rfm_metrics": ref.RFM_METRICS,
+    "quantile_score": ref.QUANTILE_SCORE,
+    "customer_rfm": ref.CUSTOMER_RFM,
+    "dim_customers": ref.DIM_CUSTOMERS,
+    "order_gaps": ref.ORDER_GAPS,
+    "avg_order_gap": ref.AVG_ORDER_GAP,
+    "avg_review_score": ref.AVG_REVIEW_SCORE,
+    "late_delivery_rate": ref.LATE_DELIVERY_RATE,
+    "order_activity": ref.ORDER_ACTIVITY,
+    "last_order_status": ref.LAST_ORDER_STATUS,
+    "customer_churn_risk": ref.CUSTOMER_CHURN_RISK,
+    "repeat_buyer_lifespan": ref.REPEAT_BUYER_LIFESPAN,
+    "customer_ltv": ref.CUSTOMER_LTV,
+    "customer_profile_wide": ref.CUSTOMER_PROFILE_WIDE,
+    "rfm_segment_summary": ref.RFM_SEGMENT_SUMMARY,
+    "churn_tier_summary": ref.CHURN_TIER_SUMMARY,
+    "untranslated_categories": ref.UNTRANSLATED_CATEGORIES,
+    "category_monthly_revenue": ref.CATEGORY_MONTHLY_REVENUE,
+    "seller_revenue": ref.SELLER_REVENUE,
+    "payment_type_mix": ref.PAYMENT_TYPE_MIX,
+    "customer_coordinates": ref.CUSTOMER_COORDINATES,
+    "customer_zip_coverage": ref.CUSTOMER_ZIP_COVERAGE,
+    "check_non_negative_ltv": ref.CHECK_NON_NEGATIVE_LTV,
+    "check_mart_coverage": ref.CHECK_MART_COVERAGE,
+    "check_payment_reconciliation": ref.CHECK_PAYMENT_RECONCILIATION,
+    "quality_report": ref.QUALITY_REPORT,
+}
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_matches_reference_sql(spark, small_dir, odd_dir, name):
+    for source in (small_dir, odd_dir):
+        got = rows_of(getattr(jobs, name)(spark, source))
+        assert got == duck_rows(source, PAIRS[name]), f"{name} differs on {source}"

@@ -31,6 +31,10 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return conform(spark.read.parquet(path), schema)
 
 
+# Text standing for "no value" while parsing; no real field contains it.
+NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multi_line: bool = True, infer: bool = False) -> DataFrame:
     """Read a headered CSV whose quoted fields may hold commas, doubled quotes
@@ -50,6 +54,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
               .option("multiLine", multi_line)
               .option("quote", '"')
               .option("escape", '"')
+              # An unquoted empty field reads as this marker and then as NULL;
+              # a quoted empty field stays the empty string.
+              .option("nullValue", NULL_MARKER)
               .option("mode", "PERMISSIVE"))
     if infer:
         reader = reader.option("inferSchema", True)
