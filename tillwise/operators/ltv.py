@@ -20,8 +20,9 @@ def estimated_ltv(spend: Column, orders: Column, lifespan: Column, gap: Column)
 def customer_ltv(dim: DataFrame, churn: DataFrame, lifespan: DataFrame) -> DataFrame:
     """One row per dimension row: ``historical_ltv`` (lifetime spend) and
     ``estimated_ltv``.  The lifespan is a one-row table read as a scalar
-    subquery; the churn mart supplies each person's mean order gap (a NULL
-    person matches none)."""
+    subquery; ``churn`` (the churn mart, or any table with
+    ``avg_days_between_orders`` per person) supplies each person's mean
+    order gap, and a NULL person matches none."""
     span = lifespan.select(F.col("avg_customer_lifespan_days")).scalar()
     gaps = churn.select(F.col(PERSON).alias("_p"), "avg_days_between_orders")
     joined = dim.join(gaps, F.col(PERSON) == F.col("_p"), "left")

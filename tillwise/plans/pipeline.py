@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import churn, customers, ltv, orders, rfm, staging
 from tillwise.session import ensure_checkpoint_dir
@@ -87,39 +87,50 @@ class CustomerAnalytics:
                                            self.stage_category_translation, self.stage_sellers)
 
     # -- marts -----------------------------------------------------------
+    # Per-person facts.  Left alone, each mart reads the narrowest facts it
+    # needs (payments for the dimension, RFM and value; reviews for churn);
+    # a full build stores the complete facts once and every mart reads them.
+    @cached_property
+    def _paid_facts(self) -> DataFrame:
+        return customers.person_facts(self.customer_orders, self.order_payments_summary)
+
+    @cached_property
+    def _reviewed_facts(self) -> DataFrame:
+        return customers.person_facts(self.customer_orders, reviews=self.stage_order_reviews)
+
+    @property
+    def paid_facts(self) -> DataFrame:
+        return self._facts_override if self._facts_override is not None else self._paid_facts
+
+    @property
+    def reviewed_facts(self) -> DataFrame:
+        return self._facts_override if self._facts_override is not None else self._reviewed_facts
+
     @property
     def facts(self) -> DataFrame:
         """Per-person facts with payments and reviews (see ``person_facts``)."""
         if self._facts_override is not None:
             return self._facts_override
-        return self._facts
-
-    @cached_property
-    def _facts(self) -> DataFrame:
         return customers.person_facts(self.customer_orders, self.order_payments_summary,
                                       self.stage_order_reviews)
 
     def store_facts(self) -> DataFrame:
-        """Materialise the facts once (reliable checkpoint) so every mart of a
-        full build reads them instead of recomputing the joins."""
+        """Materialise the full facts once (reliable checkpoint) so every mart
+        of a full build reads them instead of recomputing the joins."""
         ensure_checkpoint_dir(self.spark)
-        self._facts_override = self._facts.checkpoint(eager=True)
+        self._facts_override = self.facts.checkpoint(eager=True)
         for name in ("dim_customers", "rfm_metrics", "customer_churn_risk", "repeat_buyer_lifespan",
                      "customer_ltv", "customer_rfm"):
             self.__dict__.pop(name, None)
         return self._facts_override
 
-    @property
-    def snapshot_date(self) -> Column:
-        return customers.snapshot_from_facts(self.facts)
-
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return customers.dim_customers(self.facts)
+        return customers.dim_customers(self.paid_facts)
 
     @cached_property
     def rfm_metrics(self) -> DataFrame:
-        return rfm.rfm_metrics(self.facts, self.snapshot_date)
+        return rfm.rfm_metrics(self.paid_facts, customers.snapshot_from_facts(self.paid_facts))
 
     @cached_property
     def customer_rfm(self) -> DataFrame:
@@ -127,7 +138,8 @@ class CustomerAnalytics:
 
     @cached_property
     def customer_churn_risk(self) -> DataFrame:
-        return churn.customer_churn_risk(self.facts, self.snapshot_date)
+        facts = self.reviewed_facts
+        return churn.customer_churn_risk(facts, customers.snapshot_from_facts(facts))
 
     @cached_property
     def repeat_buyer_lifespan(self) -> DataFrame:
@@ -135,4 +147,8 @@ class CustomerAnalytics:
 
     @cached_property
     def customer_ltv(self) -> DataFrame:
-        return ltv.customer_ltv(self.dim_customers, self.customer_churn_risk, self.repeat_buyer_lifespan)
+        # The order gaps need no reviews, so they come from the same facts
+        # as the dimension.
+        facts = self.paid_facts
+        gaps = churn.customer_churn_risk(facts, customers.snapshot_from_facts(facts))
+        return ltv.customer_ltv(self.dim_customers, gaps, self.repeat_buyer_lifespan)
