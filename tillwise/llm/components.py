@@ -20,14 +20,15 @@ def connected(links: DataFrame) -> DataFrame:
                    .where("node <> other").distinct())
     while True:
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        smallest = stored(both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least")))
+        smallest = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
         larger = stored(both.where("other > node").join(smallest, "node")
                         .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct())
-        smallest = stored(larger.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n")))
-        moved = (larger.join(smallest.where("n > 1"), "node").where("other <> least")
+        smallest = larger.groupBy("node").agg(F.min("other").alias("least"))
+        moved = (larger.join(smallest, "node").where("other <> least")
                  .select(F.col("other").alias("node"), F.col("least").alias("other")))
         new = stored(smallest.select("node", F.col("least").alias("other")).unionByName(moved).distinct())
         # Done once every node has one link and no root has a link of its own.
-        if new.count() == smallest.count() and not new.join(new.select(F.col("node").alias("other")), "other").take(1):
+        single = new.count() == new.select("node").distinct().count()
+        if single and not new.join(new.select(F.col("node").alias("other")), "other").take(1):
             return new.withColumnRenamed("other", "root")
         links = new

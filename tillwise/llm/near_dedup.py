@@ -7,10 +7,10 @@ if it lies below the shingle's weight there.  Each point also falls on one of
 the signature's registers, which keeps the earliest.  Two signatures then agree
 on a register with a probability equal to the bags' weighted Jaccard similarity.
 
-Texts that agree on a whole band of registers are candidates.  Within a bucket
-each text is compared with the bucket's smallest text only, so work grows with
-the bucket and not with its square.  Texts that differ from it too much are
-bucketed anew with one more band, until none are left together.  Candidates
+Texts that agree on a whole band of registers are candidates.  Within a large
+bucket each text is compared with the bucket's smallest text only, so work grows
+with the bucket and not with its square.  Texts that differ from it too much are
+bucketed anew with one more band, until the buckets are small.  Candidates
 are verified on the full bags, and linked texts form classes.
 """
 
@@ -30,7 +30,7 @@ from tillwise.llm.tables import row_key, stored, whole_text
 
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 1_500_000
 
 
 def signatures(texts: list[bytes], words: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -106,32 +106,36 @@ def _overlap(words: int):
     return overlap
 
 
-def candidate_pairs(signed: DataFrame, similarity: float) -> DataFrame:
+def candidate_pairs(signed: DataFrame, similarity: float, small_bucket: int = 8) -> DataFrame:
     """Distinct (node, other) whose signatures agree nearly as much as ``similarity``.
 
-    A text stays in its bucket for another turn unless it is clearly similar to
-    the bucket's smallest text.  Turns end when no bucket holds two texts."""
+    In buckets of up to ``small_bucket`` texts all pairs are compared.  In larger
+    ones each text is compared with the smallest, and stays for another turn, in a
+    bucket of one more band, unless its signature says that the two are similar.
+    Turns end when no large bucket is left."""
     margin = 4 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
+    agreement = F.size(F.filter(F.zip_with("registers", "others", lambda a, b: a == b), lambda same: same)) / REGISTERS
     members = signed.select("node", F.posexplode("bands").alias("band", "bucket"))
     found, turn = None, 0
     while True:
         turn += 1
-        leaders = stored(members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("n"))
-                         .where("n > 1").drop("n"))
-        together = stored(members.join(leaders, "bucket").where("node <> other"))
-        pairs = together.select("node", "other").distinct()
-        agreement = F.size(F.filter(F.zip_with("registers", "others", lambda a, b: a == b), lambda same: same)) / REGISTERS
+        buckets = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("n")).where("n > 1")
+        together = stored(members.join(buckets, "bucket"))
+        small, large = together.where(F.col("n") <= small_bucket), together.where(F.col("n") > small_bucket)
+        pairs = (small.drop("other").join(small.select("bucket", F.col("node").alias("other")), "bucket")
+                 .where("node > other").select("node", "other")
+                 .unionByName(large.where("node <> other").select("node", "other")).distinct())
         judged = stored(pairs.join(signed.select("node", "registers"), "node")
                         .join(signed.select(F.col("node").alias("other"), F.col("registers").alias("others")), "other")
                         .select("node", "other", agreement.alias("agreement")))
         near = judged.where(F.col("agreement") >= similarity - margin).select("node", "other")
         found = near if found is None else found.unionByName(near)
-        rest = together.join(judged.where(F.col("agreement") < similarity + margin / 2), ["node", "other"])
-        if turn == BANDS or not rest.take(1):
+        if turn == BANDS or not large.take(1):
             return found.distinct()
         following = F.element_at("bands", ((F.col("band") + turn) % BANDS + 1).cast("int"))
-        members = stored(rest.select("node", "band", "bucket").join(signed.select("node", "bands"), "node")
-                         .select("node", "band", F.xxhash64("bucket", following).alias("bucket")))
+        members = (large.join(judged.where(F.col("agreement") < similarity), ["node", "other"])
+                   .select("node", "band", "bucket").join(signed.select("node", "bands"), "node")
+                   .select("node", "band", F.xxhash64("bucket", following).alias("bucket")))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5) -> DataFrame:

@@ -33,13 +33,13 @@ from tillwise.llm.shingles import mixed, rolling_sums
 from tillwise.llm.tables import row_key, stored
 
 GRAM = 50
-PIECE_BYTES = 4_000_000   # positions inside a piece fit 24 bits
+PIECE_BYTES = 1_000_000   # positions inside a piece fit 24 bits
 LARGE_BUCKET = 20_000     # distinct surroundings
 PLACE = np.uint64((1 << 24) - 1)
 
 
 def _pieces(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The texts in pieces of some megabytes: bytes, and text number and offset of
+    """The texts in pieces of about a megabyte: bytes, and text number and offset of
     each part.  Parts of a longer text overlap, so that each window is in one."""
     parts: list[tuple[int, int, bytes]] = []
     size = 0
@@ -158,7 +158,7 @@ def _refine(length: int):
              pa.array(first + place[last] + length)], names=["node", "start", "end"])
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Works on whole buckets, several megabytes at a time."""
+        """Works on whole buckets, about a megabyte at a time."""
         held: list[pa.RecordBatch] = []
         for batch in batches:
             for begin in range(0, batch.num_rows, 2000):
@@ -220,23 +220,24 @@ def remove_passages(docs: DataFrame, length: int = 400, large_bucket: int = LARG
     ``GRAM`` to 1000.
     """
     node = row_key()
-    # Read twice below in one query, so Spark shuffles the texts once.
+    # Read twice below with the same columns in one query, so Spark shuffles the texts once.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", node.alias("node")).repartition("node")
     found = stored(docs.select(node.alias("node"), "text").mapInArrow(
         _find_anchors(length), "node binary, first long, more int, gram long, around long"))
 
+    shared = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    found = stored(found.join(shared, "gram"))
     alike = found.groupBy("gram", "around").agg(F.count("*").alias("times"), F.min(F.struct("node", "first", "more")).alias("one"))
-    buckets = stored(alike.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum("times").alias("times"))
-                     .where("times > 1").select("gram", "kinds"))
+    buckets = stored(alike.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1"))
     settled = (found.join(alike.where("times > 1").select("gram", "around"), ["gram", "around"])
                .select("node", F.col("first").alias("start"), (F.col("first") + F.col("more") + length).alias("end")))
 
     def surroundings(chosen: DataFrame) -> DataFrame:
         wanted = (alike.join(chosen, "gram").select("gram", "one.*").groupBy("node")
                   .agg(F.collect_list(F.struct("gram", "first", "more")).alias("wanted")))
-        return texts.join(wanted, "node").select("node", "text", "wanted").mapInArrow(_cut_surroundings(length), SURROUNDINGS)
+        return texts.join(wanted, "node").mapInArrow(_cut_surroundings(length), SURROUNDINGS)
 
-    refined = (surroundings(buckets.where(F.col("kinds").between(2, large_bucket)).select("gram"))
+    refined = (surroundings(buckets.where(F.col("kinds") <= large_bucket).select("gram"))
                .repartition("gram").sortWithinPartitions("gram")
                .mapInArrow(_refine(length), "node binary, start long, end long"))
     spans = settled.unionByName(refined)
