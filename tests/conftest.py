@@ -35,3 +35,8 @@ def medium_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return f"{DATA_DIR}/odd"
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return f"{DATA_DIR}/sf0.1"

@@ -1,10 +1,11 @@
 """Stream upserts equal the batch result however the input is split."""
 
+import os
 import tempfile
 
 from tests.helpers import rows_of
 from tillwise.plans.pipeline import CustomerAnalytics
-from tillwise.sources.schemas import ORDER_ITEMS, ORDER_REVIEWS
+from tillwise.sources.schemas import ORDER_REVIEWS
 from tillwise.streaming import upserts
 
 
@@ -14,13 +15,27 @@ def _split(spark, source, name, parts):
     return f"{folder}/in", folder
 
 
-def test_items_stream_equals_distinct_batch(spark, small_dir):
-    src, run = _split(spark, small_dir, "order_items", 4)
-    ca = CustomerAnalytics.from_folder(spark, small_dir)
-    stream = spark.readStream.schema(ORDER_ITEMS).option("maxFilesPerTrigger", 1).parquet(src)
-    upserts.write_upsert_log(upserts.items_enriched_stream(stream, ca), f"{run}/t", f"{run}/p").awaitTermination()
-    got = upserts.read_upsert_log(spark, f"{run}/t", "order_item_key", ca.order_items_enriched.columns)
-    assert rows_of(got) == rows_of(ca.order_items_enriched.distinct())
+def _as_parts(spark, source, name, parts):
+    """A copy of the extract in which ``name`` is a folder of part files."""
+    folder = tempfile.mkdtemp(prefix="tillwise-stream-")
+    for file in os.listdir(source):
+        if file != f"{name}.parquet":
+            os.symlink(f"{source}/{file}", f"{folder}/{file}")
+    spark.read.parquet(f"{source}/{name}.parquet").repartition(parts).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_items_stream_equals_distinct_batch_and_resumes(spark, small_dir):
+    for source in (small_dir, _as_parts(spark, small_dir, "order_items", 4)):
+        expected = rows_of(CustomerAnalytics.from_folder(spark, source).order_items_enriched.distinct())
+        for _ in range(2):  # the second run resumes and finds nothing new
+            assert rows_of(upserts.run_items_enriched_stream(spark, source)) == expected
+
+
+def test_review_job_reads_a_folder_of_parts(spark, odd_dir):
+    source = _as_parts(spark, odd_dir, "order_reviews", 3)
+    expected = rows_of(CustomerAnalytics.from_folder(spark, source).stage_order_reviews)
+    assert rows_of(upserts.run_latest_review_stream(spark, source)) == expected
 
 
 def test_review_stream_equals_staging_and_restarts(spark, odd_dir):

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import calendar_days
-from tillwise.functions.rows import mark_one_per_group, top_by
+from tillwise.functions.rows import top_by
 from tillwise.operators.customers import PERSON
 
 TIERS = ("High", "Medium", "Low")
@@ -26,32 +26,25 @@ def order_gaps(customer_orders: DataFrame) -> DataFrame:
     is the distance to the person's previous purchase date.  So the window
     runs over distinct (person, date) pairs, at most one per calendar day
     per person however many orders a hot person places, and the rows get
-    their gap back through a join.  Among exact copies of a date's first row
-    one copy is chosen without gathering the copies in one task.
+    their gap back through a join.  Exact copies are counted before that:
+    one takes the gap, the others follow it on the same day.
     """
     ts = F.col("order_purchase_timestamp")
-    rows = customer_orders.select(PERSON, "order_id", "order_purchase_timestamp",
-                                  ts.cast("date").alias("_day"))
+    rows = (customer_orders.groupBy(PERSON, "order_id", "order_purchase_timestamp")
+            .agg(F.count(F.lit(1)).alias("_copies")).withColumn("_day", ts.cast("date")))
     days = rows.groupBy(PERSON, "_day").agg(
         F.min(F.struct(ts.alias("ts"), F.col("order_id").alias("oid"))).alias("_first"))
     by_day = Window.partitionBy(PERSON).orderBy("_day")
     days = days.select(
-        F.col(PERSON).alias("_p"), F.col("_day").alias("_d"),
-        F.col("_first.ts").alias("_first_ts"), F.col("_first.oid").alias("_first_oid"),
-        F.datediff(F.col("_day"), F.lag("_day").over(by_day)).alias("_day_gap"),
-        F.lag("_day").over(by_day).isNull().alias("_first_day"))
-    joined = rows.join(days, F.col(PERSON).eqNullSafe(F.col("_p")) & (F.col("_day") == F.col("_d")))
-    is_first_row = (ts == F.col("_first_ts")) & F.col("order_id").eqNullSafe(F.col("_first_oid"))
-    leaders = mark_one_per_group(joined.filter(is_first_row), [PERSON, "order_id", "order_purchase_timestamp"],
-                                 "_chosen")
-    leaders = leaders.select(
-        PERSON, "order_id", "order_purchase_timestamp",
-        F.when(F.col("_chosen"), F.col("_day_gap")).otherwise(F.lit(0)).cast("int")
-        .alias("days_since_previous_order"))
-    others = joined.filter(~is_first_row).select(
-        PERSON, "order_id", "order_purchase_timestamp",
-        F.lit(0).cast("int").alias("days_since_previous_order"))
-    return leaders.unionByName(others)
+        F.col(PERSON).alias("_p"), F.col("_day").alias("_d"), "_first",
+        F.datediff(F.col("_day"), F.lag("_day").over(by_day)).alias("_day_gap"))
+    joined = rows.join(days, F.col(PERSON).eqNullSafe(F.col("_p")) & F.col("_day").eqNullSafe(F.col("_d")))
+    is_first_row = ts.eqNullSafe(F.col("_first.ts")) & F.col("order_id").eqNullSafe(F.col("_first.oid"))
+    follows = F.when(F.col("_day").isNotNull(), F.lit(0))
+    return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+            .select(PERSON, "order_id", "order_purchase_timestamp",
+                    F.when(is_first_row & (F.col("_copy") == 1), F.col("_day_gap")).otherwise(follows).cast("int")
+                    .alias("days_since_previous_order")))
 
 
 def avg_gap_expr(first_ts: Column, last_ts: Column, rows: Column) -> Column:

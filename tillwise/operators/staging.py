@@ -10,10 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import parse_review_score, parse_timestamp_text, to_cents, valid_review_score
-from tillwise.functions.rows import mark_one_per_group, top_by
-
-REVIEW_COLUMNS = ["review_id", "order_id", "review_score", "review_comment_title",
-                  "review_comment_message", "review_creation_date", "review_answer_timestamp"]
+from tillwise.functions.rows import top_by
 
 
 def stage_customers(raw: DataFrame) -> DataFrame:
@@ -55,25 +52,23 @@ def stage_order_payments(raw: DataFrame) -> DataFrame:
                       to_cents("payment_value").alias("payment_value"))
 
 
-def _typed_reviews(raw: DataFrame) -> DataFrame:
+def typed_reviews(raw: DataFrame) -> DataFrame:
+    """Reviews with an order id, with their two times parsed; no comment text."""
     return raw.filter(F.col("order_id").isNotNull()).select(
-        *REVIEW_COLUMNS,
+        "review_id", "order_id", "review_score",
         parse_timestamp_text("review_creation_date").alias("_created"),
         parse_timestamp_text("review_answer_timestamp").alias("_answered"))
 
 
 # Ranking of reviews within an order: creation time, answer time, review id,
-# all descending with NULLs last; the remaining raw columns only break ties
-# between rows that differ elsewhere, so the pick never depends on row order.
-REVIEW_RANK = ["_created", "_answered", *REVIEW_COLUMNS[:1], *REVIEW_COLUMNS[2:]]
+# all descending with NULLs last; the score only makes ties repeatable.
+REVIEW_RANK = ["_created", "_answered", "review_id", "review_score"]
 
 
 def latest_reviews(raw: DataFrame) -> DataFrame:
     """The first-ranked raw review of each order (NULL order ids dropped),
     before any score validation."""
-    typed = _typed_reviews(raw)
-    return top_by(typed, ["order_id"], REVIEW_RANK,
-                  ["review_id", "review_score", "_created", "_answered", *REVIEW_COLUMNS[3:]])
+    return top_by(typed_reviews(raw), ["order_id"], REVIEW_RANK, REVIEW_RANK)
 
 
 def stage_order_reviews(raw: DataFrame) -> DataFrame:
@@ -102,23 +97,22 @@ def review_quarantine(raw: DataFrame) -> DataFrame:
     out_cols = ["review_id", "order_id", "review_score", "review_creation_date"]
     nulls = raw.filter(F.col("order_id").isNull()).select(*out_cols, F.lit("null_order_id").alias("reason"))
 
-    rows = mark_one_per_group(raw.filter(F.col("order_id").isNotNull()).select(*REVIEW_COLUMNS),
-                              REVIEW_COLUMNS, "_first_copy")
-    copies = rows.filter(~F.col("_first_copy")).select(*out_cols, F.lit("duplicate").alias("reason"))
-
-    best = latest_reviews(raw).select(
-        F.col("order_id").alias("_b_order"),
-        *[F.col(c).alias(f"_b_{c}") for c in REVIEW_COLUMNS if c != "order_id"])
-    distinct_rows = rows.filter("_first_copy").drop("_first_copy")
-    same = [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in REVIEW_COLUMNS if c != "order_id"]
-    is_best = same[0]
-    for cond in same[1:]:
-        is_best = is_best & cond
-    ranked = distinct_rows.join(best, F.col("order_id") == F.col("_b_order"), "inner")
-    reason = (F.when(~is_best, F.lit("superseded"))
+    # A digest stands for the comments, so their text is not moved between tasks.
+    texts = [F.coalesce(F.sha2(c, 256), F.lit("")) for c in ("review_comment_title", "review_comment_message")]
+    rows = (raw.filter(F.col("order_id").isNotNull())
+            .select(*out_cols, "review_answer_timestamp", F.concat_ws("/", *texts).alias("_comments"),
+                    parse_timestamp_text("review_creation_date").alias("_created"),
+                    parse_timestamp_text("review_answer_timestamp").alias("_answered")))
+    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rank = [*REVIEW_RANK, "review_creation_date", "review_answer_timestamp", "_comments"]
+    best = rows.groupBy("order_id").agg(F.max(F.struct(*rank)).alias("_best"))
+    reason = (F.when(F.col("_copy") > 1, F.lit("duplicate"))
+              .when(~F.struct(*rank).eqNullSafe(F.col("_best")), F.lit("superseded"))
               .when(~valid_review_score("review_score"), F.lit("invalid_score")))
-    dropped = ranked.select(*out_cols, reason.alias("reason")).filter(F.col("reason").isNotNull())
-    return nulls.unionByName(copies).unionByName(dropped)
+    dropped = (rows.join(best, "order_id")
+               .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+               .select(*out_cols, reason.alias("reason")).filter(F.col("reason").isNotNull()))
+    return nulls.unionByName(dropped)
 
 
 def stage_geolocation(raw: DataFrame) -> DataFrame:

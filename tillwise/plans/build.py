@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.plans.checks import quality_suite
 from tillwise.plans.pipeline import CustomerAnalytics
 from tillwise.sources.marketplace import Marketplace
-from tillwise.sources.schemas import BRONZE_SOURCES
-from tillwise.sources.tables import ensure_namespace, load_bronze, load_seed, overwrite_table, qualified, \
-    read_source, row_counts
+from tillwise.sources.tables import ensure_namespace, load_seed, overwrite_table, qualified, row_counts, store_bronze
 
 BUILT_TABLES = ["dim_customers", "customer_rfm", "customer_churn_risk", "customer_ltv", "order_items_enriched"]
 
@@ -35,37 +33,27 @@ def daily_build(spark: SparkSession, source_dir: str, bronze_namespace: str = "t
     evaluate and store the 55 checks.
 
     Marts are written even when checks fail; the status says how the run
-    ended.  Every write replaces its table, so a rerun after a stop at any
-    point gives the same tables.  The per-person facts behind all marts are
-    materialised once.
+    ended and is stored as the table ``build_status``.  Every write makes a new
+    version and the build reads the versions it wrote, so other loads and
+    builds cannot disturb it, and a rerun after a stop gives the same tables.
+    The per-person facts behind all marts are materialised once.
     """
     raw = Marketplace(spark, source_dir)
-    load_bronze(spark, raw.bronze_sources(), bronze_namespace)
-    load_seed(raw.raw("category_translation"), "category_translation", bronze_namespace)
+    bronze = store_bronze(spark, raw.bronze_sources(), bronze_namespace)
+    bronze["category_translation"] = load_seed(
+        raw.raw("category_translation"), "category_translation", bronze_namespace)
 
-    def bronze(name: str) -> DataFrame:
-        if name == "category_translation":
-            return spark.table(qualified(bronze_namespace, name))
-        return read_source(spark, name, bronze_namespace)
-
-    ca = CustomerAnalytics(spark, bronze)
+    ca = CustomerAnalytics(spark, bronze.__getitem__)
     ca.store_facts()
     ensure_namespace(spark, mart_namespace)
-    stored = []
-    for name in BUILT_TABLES:
-        table = qualified(mart_namespace, name)
-        overwrite_table(getattr(ca, name), table)
-        stored.append((name, table))
+    stored = {name: overwrite_table(getattr(ca, name), qualified(mart_namespace, name)) for name in BUILT_TABLES}
 
-    # Checks read the stored marts, not a recomputation.
-    for name in BUILT_TABLES:
-        ca.__dict__[name] = spark.table(qualified(mart_namespace, name))
+    ca.__dict__.update(stored)  # checks read the stored marts, not a recomputation
     report = overwrite_table(quality_suite(ca), qualified(mart_namespace, "quality_report"))
     failing = report.filter(F.col("status") != "pass").select("severity").distinct().collect()
     severities = {r["severity"] for r in failing}
     status = ("failed" if "error" in severities
               else "success_with_warnings" if severities else "success")
-    return BuildResult(row_counts(spark, stored, label="relation"), report, status)
-
-
-BRONZE_NAMES = list(BRONZE_SOURCES)
+    overwrite_table(spark.createDataFrame([(source_dir, status)], "source_dir string, status string"),
+                    qualified(mart_namespace, "build_status"))
+    return BuildResult(row_counts(stored, label="relation"), report, status)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.history import merge_upsert, rows_after_high_water
-from tillwise.sources.tables import replace_table
+from tillwise.sources.tables import overwrite_table
 
 
 def incremental_run(spark: SparkSession, table: str, batch: DataFrame, key: str = "order_item_key",
@@ -16,4 +16,4 @@ def incremental_run(spark: SparkSession, table: str, batch: DataFrame, key: str
     running the same batch again changes nothing."""
     state = spark.table(table)
     fresh = rows_after_high_water(batch.select(*state.columns).distinct(), state, ts_col)
-    return replace_table(merge_upsert(state, fresh, key), table)
+    return overwrite_table(merge_upsert(state, fresh, key), table)

@@ -203,7 +203,8 @@ def publish_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the whole build; returns the written tables and their row counts."""
+    """Run the whole build; returns the written tables and their row counts.
+    How the run ended is in the stored table ``build_status``."""
     return run_daily_build(spark, source_dir, BRONZE_NAMESPACE, MART_NAMESPACE).tables
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.history import empty_history, scd2_snapshot
-from tillwise.sources.tables import overwrite_table, replace_table
+from tillwise.sources.tables import overwrite_table
 
 
 def snapshot_run(spark: SparkSession, table: str, current: DataFrame, at: dt.datetime,
@@ -17,4 +17,4 @@ def snapshot_run(spark: SparkSession, table: str, current: DataFrame, at: dt.dat
     empty history.  Replaying a run changes nothing."""
     if fresh or not spark.catalog.tableExists(table):
         return overwrite_table(scd2_snapshot(empty_history(spark), current, at), table)
-    return replace_table(scd2_snapshot(spark.table(table), current, at), table)
+    return overwrite_table(scd2_snapshot(spark.table(table), current, at), table)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    # Stream state on disk instead of in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -36,6 +39,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+    on_one_machine = spark.sparkContext.master.startswith("local")
+    if not on_one_machine and not spark.conf.get("spark.checkpoint.dir", None) and root.startswith(("file:", "/")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
@@ -47,6 +53,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_root(spark) + "/_checkpoints")
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job (stream sinks and their progress)."""
-    return f"{shared_root(spark)}/_runs/{job}/{uuid.uuid4().hex}"
+def run_dir_for(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that holds a job's output and progress for one source; the
+    same for every run, so that a restarted job resumes."""
+    return f"{shared_root(spark)}/_runs/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"

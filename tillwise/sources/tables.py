@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.session import ensure_checkpoint_dir
-
 
 def qualified(namespace: str | None, name: str) -> str:
     """``namespace.name`` with each part quoted; no namespace means the
@@ -27,35 +26,33 @@ def _parts(name: str) -> tuple[str | None, str]:
     return (pieces[-2] if len(pieces) > 1 else None), pieces[-1]
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Where a table's files live: ``<warehouse>/<namespace>.db/<table>``."""
+def new_version_location(spark: SparkSession, name: str) -> str:
+    """A fresh folder for the next version of a table:
+    ``<warehouse>/<namespace>.db/<table>/version-<id>``."""
     namespace, table = _parts(name)
     root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{root}/{namespace}.db/{table}" if namespace else f"{root}/{table}"
+    folder = f"{root}/{namespace}.db/{table}" if namespace else f"{root}/{table}"
+    return f"{folder}/version-{uuid.uuid4().hex}"
 
 
 def overwrite_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace a stored table's rows *and* schema with ``df`` and return the
-    stored table.  The old definition is dropped, so a result with different
-    columns replaces it cleanly; writing the same result twice gives the same
-    table.  The table keeps a fixed location, so a new session (whose catalog
-    may not know the table yet) replaces the same files instead of failing.
-    ``df`` must not read ``name`` itself: see ``replace_table``."""
-    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(df.sparkSession, name))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
-
+    version just written.
 
-def replace_table(df: DataFrame, name: str) -> DataFrame:
-    """Overwrite ``name`` with a result computed from ``name`` itself (the
-    next state of an incremental table).  A reliable checkpoint first
-    materialises the new state on shared storage and cuts its lineage to the
-    old files, which the overwrite then removes."""
+    The rows go to a new folder first; only then does the table name point to
+    it.  A stop midway leaves the old version in place, whoever still reads
+    the old version can finish, and ``df`` may read ``name`` itself.  The
+    returned DataFrame reads this very version, whatever happens to the name
+    later.  Old versions stay until storage retention removes them."""
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    return overwrite_table(df.checkpoint(eager=True), name)
+    location = new_version_location(spark, name)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=location, source="parquet")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return spark.read.parquet(location)
 
 
 def publish(df: DataFrame, name: str, kind: str = "view") -> DataFrame:
@@ -71,32 +68,28 @@ def publish(df: DataFrame, name: str, kind: str = "view") -> DataFrame:
     raise ValueError(f"kind must be 'view' or 'table', not {kind!r}")
 
 
-def row_counts(spark: SparkSession, tables: list[tuple[str, str]],
-               label: str = "table_name") -> DataFrame:
+def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """One row per stored table, ``(label, row_count)``, evaluated as a
     single job over the stored files."""
-    parts = [spark.table(stored).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(shown).alias(label), "row_count")
-             for shown, stored in tables]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, (
+        table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(shown).alias(label), "row_count")
+        for shown, table in tables.items()))
+
+
+def store_bronze(spark: SparkSession, sources: Mapping[str, DataFrame],
+                 namespace: str | None = None) -> dict[str, DataFrame]:
+    """Store each source untouched as ``bronze_<name>``; returns the stored
+    versions by source name.  A rerun after a stop replaces, never appends."""
+    ensure_namespace(spark, namespace)
+    return {name: overwrite_table(df, qualified(namespace, f"bronze_{name}")) for name, df in sources.items()}
 
 
 def load_bronze(spark: SparkSession, sources: Mapping[str, DataFrame],
                 namespace: str | None = None) -> DataFrame:
-    """Store each source untouched as ``bronze_<name>`` and report the stored
-    row counts as ``(table_name, row_count)``.
-
-    Each table is replaced, rows and schema, so a rerun after a stop never
-    appends.  Counts are read back from the stored tables, so every source is
-    read once.
-    """
-    ensure_namespace(spark, namespace)
-    stored = []
-    for name, df in sources.items():
-        table = f"bronze_{name}"
-        overwrite_table(df, qualified(namespace, table))
-        stored.append((table, qualified(namespace, table)))
-    return row_counts(spark, stored)
+    """``store_bronze``, reporting ``(table_name, row_count)``.  Counts are read
+    back from the stored tables, so every source is read once."""
+    stored = store_bronze(spark, sources, namespace)
+    return row_counts({f"bronze_{name}": table for name, table in stored.items()})
 
 
 def read_source(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:

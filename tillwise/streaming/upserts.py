@@ -1,9 +1,8 @@
 """Keyed upsert tables maintained from a stream.
 
 Without a table format that merges in place, each table is kept as an
-upsert log: the stream groups arriving rows by key and keeps the best row
-per key in Spark's state store; every micro-batch writes the keys it
-changed into its own ``batch_id=N`` folder, replacing that folder when a
+upsert log: reviews are grouped by order, with the best one per order in
+Spark's state store, while items need no state; every micro-batch writes its rows into its own ``batch_id=N`` folder, replacing that folder when a
 batch is replayed after a restart.  Reading the table takes, per key, the
 row of its latest batch.
 
@@ -19,10 +18,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions import parse_review_score, parse_timestamp_text, valid_review_score
+from tillwise.functions import parse_review_score, valid_review_score
+from tillwise.functions.rows import top_by
 from tillwise.operators import orders, staging
 from tillwise.plans.pipeline import CustomerAnalytics
-from tillwise.session import new_run_dir
+from tillwise.session import run_dir_for
 from tillwise.sources.marketplace import SOURCE_FILES
 from tillwise.sources.schemas import ORDER_ITEMS, ORDER_REVIEWS
 
@@ -57,13 +57,26 @@ def read_upsert_log(spark: SparkSession, log_dir: str, key: str, columns: Sequen
 
 
 def items_enriched_stream(items_stream: DataFrame, ca: CustomerAnalytics) -> DataFrame:
-    """Enrich arriving raw items against the static orders and lookups and
-    keep one row per item key.  No high-water filter: late items count."""
+    """Enrich arriving raw items against the static orders and lookups.  No
+    high-water filter: late items count.  No state is kept: repeats of an item
+    are resolved when the log is read."""
     staged = staging.stage_order_items(items_stream)
-    enriched = orders.order_items_enriched(staged, ca.stage_orders, ca.stage_products,
-                                           ca.stage_category_translation, ca.stage_sellers)
+    return orders.order_items_enriched(staged, ca.stage_orders, ca.stage_products,
+                                       ca.stage_category_translation, ca.stage_sellers)
+
+
+def read_items_enriched(spark: SparkSession, log_dir: str) -> DataFrame:
+    """One row per item key of the log, independent of how it was cut into batches."""
     cols = orders.ENRICHED_COLUMNS
-    return keep_best_per_key(enriched, "order_item_key", cols[1:], cols[1:])
+    return top_by(spark.read.parquet(log_dir), ["order_item_key"], cols[1:], cols[1:]).select(*cols)
+
+
+def read_source_stream(spark: SparkSession, source_dir: str, name: str, schema) -> DataFrame:
+    """A raw source as a stream, one file at a time; it may be stored as a
+    single file or as a folder of part files.  The bracket makes the path a
+    pattern, which a stream accepts for either."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+            .parquet(f"{source_dir.rstrip('/')}/{SOURCE_FILES[name]}.parque[t]"))
 
 
 REVIEW_OUTPUT = ["review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp"]
@@ -74,22 +87,18 @@ def latest_review_stream(reviews_stream: DataFrame) -> DataFrame:
     (creation, answer, review id, descending, NULLs last) with its raw
     score; validity is applied when the table is read, so an invalid latest
     review hides the order even if an older valid one arrived first."""
-    typed = reviews_stream.filter(F.col("order_id").isNotNull()).select(
-        *staging.REVIEW_COLUMNS,
-        parse_timestamp_text("review_creation_date").alias("_created"),
-        parse_timestamp_text("review_answer_timestamp").alias("_answered"))
-    values = ["review_id", "review_score", "_created", "_answered", *staging.REVIEW_COLUMNS[3:]]
-    return keep_best_per_key(typed, "order_id", staging.REVIEW_RANK, values)
+    return keep_best_per_key(staging.typed_reviews(reviews_stream), "order_id",
+                             staging.REVIEW_RANK, staging.REVIEW_RANK)
 
 
 def run_items_enriched_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Consume the item source as a stream to the end and return the table."""
-    run_dir = run_dir or new_run_dir(spark, "items_enriched_stream")
-    stream = spark.readStream.schema(ORDER_ITEMS).option("maxFilesPerTrigger", 1) \
-        .option("pathGlobFilter", f"{SOURCE_FILES['order_items']}.parquet").parquet(source_dir)
-    best = items_enriched_stream(stream, CustomerAnalytics.from_folder(spark, source_dir))
-    write_upsert_log(best, f"{run_dir}/table", f"{run_dir}/progress").awaitTermination()
-    return read_upsert_log(spark, f"{run_dir}/table", "order_item_key", orders.ENRICHED_COLUMNS)
+    """Consume the item source as a stream to the end and return the table.
+    A later run over the same source goes on from where the last one ended."""
+    run_dir = run_dir or run_dir_for(spark, "items_enriched_stream", source_dir)
+    stream = read_source_stream(spark, source_dir, "order_items", ORDER_ITEMS)
+    enriched = items_enriched_stream(stream, CustomerAnalytics.from_folder(spark, source_dir))
+    write_upsert_log(enriched, f"{run_dir}/table", f"{run_dir}/progress").awaitTermination()
+    return read_items_enriched(spark, f"{run_dir}/table")
 
 
 def read_latest_reviews(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -101,9 +110,9 @@ def read_latest_reviews(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def run_latest_review_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Consume the review source as a stream to the end and return the table."""
-    run_dir = run_dir or new_run_dir(spark, "latest_review_stream")
-    stream = spark.readStream.schema(ORDER_REVIEWS).option("maxFilesPerTrigger", 1) \
-        .option("pathGlobFilter", f"{SOURCE_FILES['order_reviews']}.parquet").parquet(source_dir)
+    """Consume the review source as a stream to the end and return the table.
+    A later run over the same source goes on from where the last one ended."""
+    run_dir = run_dir or run_dir_for(spark, "latest_review_stream", source_dir)
+    stream = read_source_stream(spark, source_dir, "order_reviews", ORDER_REVIEWS)
     write_upsert_log(latest_review_stream(stream), f"{run_dir}/table", f"{run_dir}/progress").awaitTermination()
     return read_latest_reviews(spark, f"{run_dir}/table")
