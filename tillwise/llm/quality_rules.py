@@ -65,14 +65,14 @@ def text_statistics(text: str | None) -> tuple[int, ...]:
             without(CAPITALS), without(DIGITS), without(PUNCTUATION), len(set(words)))
 
 
-@F.pandas_udf(", ".join(f"{name} long" for name in STATISTICS))
-def _statistics(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([text_statistics(text) for text in texts], columns=STATISTICS, dtype="int64")
-
-
 def with_statistics(docs: DataFrame) -> DataFrame:
     """doc_id and the text statistics of every document."""
-    return docs.select("doc_id", _statistics("text").alias("s")).select("doc_id", "s.*")
+
+    @F.pandas_udf(", ".join(f"{name} long" for name in STATISTICS))
+    def statistics(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([text_statistics(text) for text in texts], columns=STATISTICS, dtype="int64")
+
+    return docs.select("doc_id", statistics("text").alias("s")).select("doc_id", "s.*")
 
 
 def feature(name: str) -> Column:
