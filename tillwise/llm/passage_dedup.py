@@ -225,7 +225,8 @@ def remove_passages(docs: DataFrame, length: int = 400, large_bucket: int = LARG
     found = stored(docs.select(node.alias("node"), "text").mapInArrow(
         _find_anchors(length), "node binary, first long, more int, gram long, around long"))
 
-    shared = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # Stored, so that Spark can split the join where one q-gram is very common.
+    shared = stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"))
     found = stored(found.join(shared, "gram"))
     alike = found.groupBy("gram", "around").agg(F.count("*").alias("times"), F.min(F.struct("node", "first", "more")).alias("one"))
     buckets = stored(alike.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1"))
