@@ -29,7 +29,8 @@ def test_daily_build_writes_tables_and_is_repeatable(spark, small_dir):
     assert set(counts) == {"dim_customers", "customer_rfm", "customer_churn_risk", "customer_ltv",
                            "order_items_enriched"}
     assert first.quality.count() == 55
-    assert first.status in {"failed", "success_with_warnings", "success"}
+    assert first.status == "failed"  # the extract has repeated and missing keys
+    assert spark.table("tw_b_marts.build_status").first()["status"] == "failed"
     again = daily_build(spark, small_dir, "tw_b_bronze", "tw_b_marts")
     assert {r["relation"]: r["row_count"] for r in again.tables.collect()} == counts
     ca = CustomerAnalytics.from_folder(spark, small_dir)
