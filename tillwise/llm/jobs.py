@@ -61,7 +61,7 @@ def piece_tokens(spark: SparkSession, source_dir: str, model_file: str | None =
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class of near duplicates of every document, and which one stays."""
-    return near_dedup.near_duplicates(read_table(spark, source_dir, "documents")).drop("node")
+    return near_dedup.near_duplicates(read_table(spark, source_dir, "documents")).drop("row")
 
 
 def minimax_shards(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ if it lies below the shingle's weight there.  Each point also falls on one of
 the signature's registers, which keeps the earliest.  Two signatures then agree
 on a register with a probability equal to the bags' weighted Jaccard similarity.
 
-Texts that agree on a whole band of registers are candidates.  Within a large
-bucket each text is compared with the bucket's smallest text only, so work grows
-with the bucket and not with its square.  Texts that differ from it too much are
+Equal texts count once.  Texts that agree on a whole band of registers are
+candidates.  Within a large bucket each text is compared with one text of the
+bucket only, so work grows with the bucket and not with its square.  Texts that differ from it too much are
 bucketed anew with one more band, until the buckets are small.  Candidates
 are verified on the full bags, and linked texts form classes.
 """
@@ -110,18 +110,22 @@ def candidate_pairs(signed: DataFrame, similarity: float, small_bucket: int = 8)
     """Distinct (node, other) whose signatures agree nearly as much as ``similarity``.
 
     In buckets of up to ``small_bucket`` texts all pairs are compared.  In larger
-    ones each text is compared with the smallest, and stays for another turn, in a
-    bucket of one more band, unless its signature says that the two are similar.
-    Turns end when no large bucket is left."""
+    ones each text is compared with one that a hash picks, another in every bucket,
+    and stays for another turn, in a bucket of one more band, unless its signature
+    leaves no doubt that the two are similar.  Later turns have far fewer texts, so
+    buckets of up to eight times that size count as small there.  Turns end when no
+    large bucket is left."""
     margin = 4 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
     agreement = F.size(F.filter(F.zip_with("registers", "others", lambda a, b: a == b), lambda same: same)) / REGISTERS
     members = signed.select("node", F.posexplode("bands").alias("band", "bucket"))
     found, turn = None, 0
     while True:
         turn += 1
-        buckets = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("n")).where("n > 1")
+        buckets = (members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", "bucket"), "node"))["node"].alias("other"),
+                                                 F.count("*").alias("n")).where("n > 1"))
         together = stored(members.join(buckets, "bucket"))
-        small, large = together.where(F.col("n") <= small_bucket), together.where(F.col("n") > small_bucket)
+        limit = small_bucket * min(4 ** (turn - 1), 8)
+        small, large = together.where(F.col("n") <= limit), together.where(F.col("n") > limit)
         pairs = (small.drop("other").join(small.select("bucket", F.col("node").alias("other")), "bucket")
                  .where("node > other").select("node", "other")
                  .unionByName(large.where("node <> other").select("node", "other")).distinct())
@@ -132,41 +136,46 @@ def candidate_pairs(signed: DataFrame, similarity: float, small_bucket: int = 8)
         found = near if found is None else found.unionByName(near)
         if turn == BANDS or not large.take(1):
             return found.distinct()
+        doubtful = judged.where(F.col("agreement") < similarity + margin / 2)
+        staying = stored(large.join(doubtful, ["node", "other"]).select("node", "band", "bucket"))
+        signed = stored(signed.join(staying.select("node").distinct(), "node", "left_semi"))
         following = F.element_at("bands", ((F.col("band") + turn) % BANDS + 1).cast("int"))
-        members = (large.join(judged.where(F.col("agreement") < similarity), ["node", "other"])
-                   .select("node", "band", "bucket").join(signed.select("node", "bands"), "node")
+        members = (staying.join(signed.select("node", "bands"), "node")
                    .select("node", "band", F.xxhash64("bucket", following).alias("bucket")))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5) -> DataFrame:
-    """One row per document: doc_id, class_id (the class's smallest), class_size, kept, node.
+    """One row per document: doc_id, class_id (the class's smallest), class_size, kept, row.
 
     Words are parted by white space and compared in lower case.  Texts whose bags
     overlap by ``similarity`` or more are linked, and linked texts form a class,
     of which one row stays.  Null texts and texts without words are alone in their
     class.  Fully repeated rows share a class, and one of them stays.
     """
-    node = row_key()
-    texts = docs.select(node.alias("node"), F.lower(whole_text()).alias("text"))
+    text = F.lower(whole_text())
+    # Equal texts share a node; texts without words have one for each row.
+    node = F.when(text.rlike(r"[^\x20\x09-\x0D]"), F.unhex(F.md5(text))).otherwise(row_key())
+    texts = docs.select(node.alias("node"), text.alias("text"))
     signed = stored(texts.mapInArrow(_sign(words), "node binary, bands array<long>, registers array<short>")
                     .dropDuplicates(["node"]))
     pairs = stored(candidate_pairs(signed, similarity))
-    alike = (pairs.join(texts, "node")
-             .join(texts.select(F.col("node").alias("other"), F.col("text").alias("other_text")), "other")
+    once = texts.dropDuplicates(["node"])
+    alike = (pairs.join(once, "node")
+             .join(once.select(F.col("node").alias("other"), F.col("text").alias("other_text")), "other")
              .where(_overlap(words)("text", "other_text") >= similarity).select("node", "other"))
-    roots = connected(alike)
-    rows = stored(docs.groupBy("doc_id", node.alias("node")).agg(F.count("*").alias("copies"))
-                  .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    classes = stored(rows.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
+    rows = stored(docs.groupBy("doc_id", row_key().alias("row"), node.alias("node")).agg(F.count("*").alias("copies"))
+                  .join(connected(alike), "node", "left").withColumn("root", F.coalesce("root", "node")))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    classes = stored(rows.groupBy("root").agg(first.alias("first"), F.sum("copies").alias("class_size"))
                      .where("class_size > 1"))
     return (rows.join(classes, "root", "left")
             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+            .select("doc_id", F.coalesce("first.doc_id", "doc_id").alias("class_id"),
                     F.coalesce("class_size", F.lit(1)).alias("class_size"),
-                    ((F.col("root") == F.col("node")) & (F.col("copy") == 1)).alias("kept"), "node"))
+                    ((F.coalesce("first.row", "row") == F.col("row")) & (F.col("copy") == 1)).alias("kept"), "row"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5) -> DataFrame:
     """``docs`` with one document of each class; fully repeated rows all stay or go."""
-    gone = near_duplicates(docs, similarity, words).groupBy("node").agg(F.max("kept").alias("kept")).where("not kept")
-    return docs.withColumn("_node", row_key()).join(gone.select(F.col("node").alias("_node")), "_node", "left_anti").drop("_node")
+    gone = near_duplicates(docs, similarity, words).groupBy("row").agg(F.max("kept").alias("kept")).where("not kept")
+    return docs.withColumn("_row", row_key()).join(gone.select(F.col("row").alias("_row")), "_row", "left_anti").drop("_row")
