@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import analytics, customer, frame, order, ts
@@ -158,3 +159,10 @@ def test_rebuild_equals_monthly_replay(spark, small_dir):
     rebuilt = history.rebuild_location_history(co, instants)
     assert rebuilt.count() == replay.count()
     assert rebuilt.exceptAll(replay).count() == 0
+
+
+def test_conflicting_batch_fails_whatever_is_read(spark):
+    target = spark.createDataFrame([("a", 1)], "k string, v int")
+    merged = history.merge_upsert(target, spark.createDataFrame([("b", 1), ("b", 2)], "k string, v int"), "k")
+    with pytest.raises(Exception, match="batch repeats key b"):
+        merged.count()

@@ -6,8 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tillwise.sources import schemas
+from tillwise.sources.marketplace import Marketplace
 from tillwise.sources.readers import read_csv
-from tillwise.sources.tables import load_bronze, overwrite_table, publish, read_source
+from tillwise.sources.tables import column_profile, load_bronze, overwrite_table, publish, read_source
 
 
 def _write(text, name="data.csv"):
@@ -53,3 +54,15 @@ def test_publish_view_reflects_inputs(spark):
     view = publish(spark.range(3), "tw_view")
     assert view.count() == 3
     assert publish(spark.range(5), "tw_view").count() == 5
+
+
+def test_csv_extract_is_read_by_source_name(spark):
+    # Made-up lookup and sellers.
+    folder = _write('\ufeff"product_category_name","product_category_name_english"\n"moveis",""\n', "category_translation.csv")
+    with open(os.path.join(folder, "sellers.csv"), "w", encoding="utf-8") as f:
+        f.write('seller_state,seller_id,seller_city,seller_zip_code_prefix\n"SP","s1",,"01037"\n"SP","s2","x","01037"\n')
+    extract = Marketplace(spark, folder, "csv")
+    assert [tuple(r) for r in extract.raw("category_translation").collect()] == [("moveis", "")]
+    assert {tuple(r)[1:] for r in column_profile({"sellers": extract.raw("sellers")}).collect()} == {
+        ("seller_id", "string", 2, 0, 2), ("seller_zip_code_prefix", "string", 2, 0, 1),
+        ("seller_city", "string", 2, 1, 1), ("seller_state", "string", 2, 0, 1)}

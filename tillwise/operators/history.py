@@ -39,11 +39,10 @@ def merge_upsert(target: DataFrame, batch: DataFrame, key: str = "order_item_key
     """
     rows = batch.select(*target.columns).distinct()
     per_key = Window.partitionBy(key)
-    checked = rows.withColumn(
-        "_n", F.count(F.lit(1)).over(per_key)).select(
-        *[F.col(c) for c in target.columns if c != key],
-        F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit("batch repeats key "), F.col(key).cast("string"))))
-        .otherwise(F.col(key)).alias(key)).select(*target.columns)
+    # The check is a filter, so it runs whichever columns are read.
+    repeated = F.raise_error(F.concat(F.lit("batch repeats key "), F.col(key).cast("string"))).cast("boolean")
+    checked = (rows.withColumn("_n", F.count(F.lit(1)).over(per_key))
+               .filter(F.when(F.col("_n") > 1, repeated).otherwise(True)).drop("_n"))
     kept = target.join(rows.select(key), key, "left_anti")
     return kept.unionByName(checked)
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillwise.plans.checks import quality_suite
 from tillwise.plans.pipeline import CustomerAnalytics
 from tillwise.sources.marketplace import Marketplace
-from tillwise.sources.tables import ensure_namespace, load_seed, overwrite_table, qualified, row_counts, store_bronze
+from tillwise.sources.tables import column_profile, ensure_namespace, load_seed, overwrite_table, qualified, \
+    row_counts, store_bronze
 
 BUILT_TABLES = ["dim_customers", "customer_rfm", "customer_churn_risk", "customer_ltv", "order_items_enriched"]
 
@@ -27,7 +28,7 @@ class BuildResult:
 
 
 def daily_build(spark: SparkSession, source_dir: str, bronze_namespace: str = "tillwise_bronze",
-                mart_namespace: str = "tillwise_marts") -> BuildResult:
+                mart_namespace: str = "tillwise_marts", file_format: str = "parquet") -> BuildResult:
     """Load bronze and the lookup, build staging, intermediate relations and
     marts from the bronze tables, write the marts and the item fact, then
     evaluate and store the 55 checks.
@@ -36,9 +37,10 @@ def daily_build(spark: SparkSession, source_dir: str, bronze_namespace: str = "t
     ended and is stored as the table ``build_status``.  Every write makes a new
     version and the build reads the versions it wrote, so other loads and
     builds cannot disturb it, and a rerun after a stop gives the same tables.
-    The per-person facts behind all marts are materialised once.
+    The per-person facts behind all marts are materialised once.  The extract
+    holds parquet or, with ``file_format="csv"``, headered CSV.
     """
-    raw = Marketplace(spark, source_dir)
+    raw = Marketplace(spark, source_dir, file_format)
     bronze = store_bronze(spark, raw.bronze_sources(), bronze_namespace)
     bronze["category_translation"] = load_seed(
         raw.raw("category_translation"), "category_translation", bronze_namespace)
@@ -57,3 +59,12 @@ def daily_build(spark: SparkSession, source_dir: str, bronze_namespace: str = "t
     overwrite_table(spark.createDataFrame([(source_dir, status)], "source_dir string, status string"),
                     qualified(mart_namespace, "build_status"))
     return BuildResult(row_counts(stored, label="relation"), report, status)
+
+
+def load_csv_extract(spark: SparkSession, source_dir: str, namespace: str = "tillwise_bronze") -> DataFrame:
+    """Store a folder of raw CSV sources, the category lookup included, and
+    describe every stored column.  Loading again replaces the tables."""
+    raw = Marketplace(spark, source_dir, "csv")
+    stored = {f"bronze_{name}": table for name, table in store_bronze(spark, raw.bronze_sources(), namespace).items()}
+    lookup = "product_category_name_translation"
+    return column_profile(stored | {lookup: load_seed(raw.raw("category_translation"), lookup, namespace)})

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import churn, customers, history, orders, reports, staging
+from tillwise.operators import churn, customers, history, orders, reports, staging, trends
 from tillwise.operators.rfm import recency_score
 from tillwise.plans import checks
 from tillwise.plans.build import daily_build as run_daily_build
@@ -144,6 +144,39 @@ def customer_zip_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_zip_coverage(ca.stage_customers, ca.raw("geolocation"))
 
 
+# -- developments over months --------------------------------------------
+BACKTEST_FIRST = dt.datetime(2021, 9, 1)
+BACKTEST_LAST = dt.datetime(2023, 9, 1)
+
+
+def monthly_cohort_retention(spark, source_dir): return trends.monthly_cohort_retention(
+    _ca(spark, source_dir).customer_orders)
+
+
+def churn_tier_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The churn tiers at every month start, against who ordered again."""
+    return trends.churn_tier_backtest(_ca(spark, source_dir).customer_orders,
+                                      history.month_starts(BACKTEST_FIRST, BACKTEST_LAST))
+
+
+def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    ca = _ca(spark, source_dir)
+    return trends.seller_delivery_performance(ca.stage_order_items, ca.stage_orders)
+
+
+def review_response_time(spark, source_dir): return trends.review_response_time(
+    _ca(spark, source_dir).stage_order_reviews)
+
+
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    ca = _ca(spark, source_dir)
+    return trends.product_price_history(ca.stage_order_items, ca.stage_orders)
+
+
+def products_bought_together(spark, source_dir): return trends.products_bought_together(
+    _ca(spark, source_dir).stage_order_items)
+
+
 # -- checks --------------------------------------------------------------
 def check_not_null(spark, source_dir): return checks.not_null_counts(_ca(spark, source_dir))
 def check_unique(spark, source_dir): return checks.unique_violations(_ca(spark, source_dir))

@@ -101,3 +101,16 @@ def load_seed(df: DataFrame, name: str, namespace: str | None = None) -> DataFra
     """Fully refresh a small lookup table from ``df`` and return it."""
     ensure_namespace(df.sparkSession, namespace)
     return overwrite_table(df, qualified(namespace, name))
+
+
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column: type, rows, NULLs and distinct values
+    (an empty string is a value), to compare a load with its source."""
+    def profile(shown: str, table: DataFrame) -> DataFrame:
+        counted = table.agg(F.count("*").alias("rows"), *(F.count(c).alias(f"filled_{c}") for c in table.columns),
+                            *(F.count_distinct(c).alias(f"distinct_{c}") for c in table.columns))
+        return counted.select(F.inline(F.array(*(F.struct(
+            F.lit(shown).alias("table_name"), F.lit(c).alias("column_name"), F.lit(kind).alias("column_type"),
+            F.col("rows").alias("row_count"), (F.col("rows") - F.col(f"filled_{c}")).alias("null_count"),
+            F.col(f"distinct_{c}").alias("distinct_count")) for c, kind in table.dtypes))))
+    return reduce(DataFrame.unionByName, (profile(shown, table) for shown, table in tables.items()))
