@@ -3,8 +3,11 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
+
 from tests.helpers import rows_of
 from tillwise.plans.pipeline import CustomerAnalytics
+from tillwise.sources.marketplace import SOURCE_FILES
 from tillwise.sources.schemas import ORDER_REVIEWS
 from tillwise.streaming import upserts
 
@@ -45,3 +48,16 @@ def test_review_stream_equals_staging_and_restarts(spark, odd_dir):
         stream = spark.readStream.schema(ORDER_REVIEWS).option("maxFilesPerTrigger", 2).parquet(src)
         upserts.write_upsert_log(upserts.latest_review_stream(stream), f"{run}/t", f"{run}/p").awaitTermination()
         assert rows_of(upserts.read_latest_reviews(spark, f"{run}/t")) == rows_of(ca.stage_order_reviews)
+
+
+def test_streams_start_anew_on_rewritten_files(spark, small_dir, tmp_path):
+    rewritten = [f"{SOURCE_FILES[name]}.parquet" for name in ("order_items", "orders", "order_reviews")]
+    for file in set(os.listdir(small_dir)) - set(rewritten):
+        os.symlink(f"{small_dir}/{file}", tmp_path / file)
+    for part in (0, 1):  # the second extract lacks some rows of the first and has new ones
+        for file in rewritten:
+            rows = pq.read_table(f"{small_dir}/{file}")
+            pq.write_table(rows.slice(part * len(rows) // 3, len(rows) * 2 // 3), tmp_path / file)
+        ca = CustomerAnalytics.from_folder(spark, str(tmp_path))
+        assert rows_of(upserts.run_items_enriched_stream(spark, str(tmp_path))) == rows_of(ca.order_items_enriched.distinct())
+        assert rows_of(upserts.run_latest_review_stream(spark, str(tmp_path))) == rows_of(ca.stage_order_reviews)
