@@ -33,12 +33,7 @@ def _bag(text):
     return Counter(zip(*(words[k:] for k in range(5)))) if len(words) >= 5 else Counter([tuple(words)] if words else [])
 
 
-def test_near_copies_equal_all_pairs(spark):
-    rows = odd_rows()
-    for k in range(30):  # a group of near copies larger than a small bucket
-        words = prose(50, 200).split()
-        words[5 * k] = f"edit{k}"
-        rows.append((100 + k, " ".join(words)))
+def _check_near_copies(spark, rows):
     bags, root = [_bag(t) for _, t in rows], list(range(len(rows)))
 
     def top(x):
@@ -55,6 +50,42 @@ def test_near_copies_equal_all_pairs(spark):
     assert sum(r.kept for r in found) == len(sizes)
 
 
+def test_near_copies_equal_all_pairs(spark):
+    rows = odd_rows()
+    for k in range(30):  # a group of near copies larger than a small bucket
+        words = prose(50, 200).split()
+        words[5 * k] = f"edit{k}"
+        rows.append((100 + k, " ".join(words)))
+    _check_near_copies(spark, rows)
+
+
+def _pairs_with_boilerplate(count):
+    """All texts are about 0.7 similar; only the two of each pair are above 0.8."""
+    for k in range(count):
+        words = prose(60, 300).split()
+        words[:45] = prose(1000 + k // 2, 45).split()
+        for place in (80, 150, 220):
+            words[place + k % 2 * 10] = f"edit{k}"
+        yield k, " ".join(words)
+
+
+def test_blocks_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 50)
+    _check_near_copies(spark, list(_pairs_with_boilerplate(240)))
+
+
+def test_no_pair_is_lost_among_thousands_that_share_boilerplate(spark):
+    found = near_dedup.near_duplicates(documents(spark, list(_pairs_with_boilerplate(3000)))).collect()
+    assert Counter(r.class_size for r in found) == {2: 3000}
+
+
+def test_similarities_equal_bags():
+    texts = [prose(k % 7, 60, 3) + " " + prose(k, 20, 4) for k in range(60)] + ["", "one two"]
+    bags = [_bag(t) for t in texts]
+    expected = [[sum((a & b).values()) / max(1, sum((a | b).values())) for b in bags[25:]] for a in bags[:25]]
+    assert np.allclose(near_dedup.similarities([t.encode() for t in texts], 25, 5), expected)
+
+
 def test_signatures_estimate_weighted_similarity():
     ones, others = [], []
     for k in range(60):

@@ -8,10 +8,11 @@ the signature's registers, which keeps the earliest.  Two signatures then agree
 on a register with a probability equal to the bags' weighted Jaccard similarity.
 
 Equal texts count once.  Texts that agree on a whole band of registers are
-candidates.  Within a large bucket each text is compared with one text of the
-bucket only, so work grows with the bucket and not with its square.  Texts that differ from it too much are
-bucketed anew with one more band, until the buckets are small.  Candidates
-are verified on the full bags, and linked texts form classes.
+candidates and are verified on the full bags.  In a large bucket each text is
+first compared with one text of the bucket.  Texts linked to it are in one class
+already; all others are compared with every text of the bucket, on full bags and
+in blocks of bounded size, so that no link is lost and no task holds a bucket.
+Linked texts form classes.
 """
 
 from __future__ import annotations
@@ -25,12 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.components import connected
-from tillwise.llm.shingles import mixed, weighted_shingles
+from tillwise.llm.shingles import ODD, mixed, weighted_shingles
 from tillwise.llm.tables import row_key, stored, whole_text
 
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 SLICE_BYTES = 1_500_000
+BLOCK_TEXTS, BLOCK_BYTES = 512, 1_500_000
 
 
 def signatures(texts: list[bytes], words: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +85,8 @@ def _sign(words: int):
                 keep = pa.array(worded)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("node").slice(begin, len(texts)).filter(keep), listed(bands, np.int64).filter(keep),
-                     listed(found.astype(np.uint16), np.int16).filter(keep)], names=["node", "bands", "registers"])
+                     listed(found.astype(np.uint16), np.int16).filter(keep), pa.array([len(t) for t in texts], pa.int64()).filter(keep)],
+                    names=["node", "bands", "registers", "size"])
     return sign
 
 
@@ -106,42 +109,91 @@ def _overlap(words: int):
     return overlap
 
 
-def candidate_pairs(signed: DataFrame, similarity: float, small_bucket: int = 8) -> DataFrame:
-    """Distinct (node, other) whose signatures agree nearly as much as ``similarity``.
+def similarities(texts: list[bytes], split: int, words: int) -> np.ndarray:
+    """Weighted Jaccard similarity of each of the first ``split`` texts to each of the rest."""
+    owner, shingle, weight = weighted_shingles(texts, words)
+    total = np.bincount(owner, weight, len(texts))
+    # As sets: the k-th occurrence of a shingle is an element of its own.
+    copy = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+    owner = np.repeat(owner, weight)
+    element = np.unique(mixed(np.repeat(shingle, weight) + copy.astype(np.uint64) * ODD), return_inverse=True)[1]
+    order = np.argsort(element, kind="stable")
+    owner, element = owner[order], element[order]
+    ones = owner < split
+    times, other_times = (np.bincount(element[side], minlength=len(element)) for side in (ones, ~ones))
+    meetings = times * other_times
+    # Rare elements are counted pair by pair, common ones by matrix products.
+    rare = (meetings > 0) & (meetings <= 64)
+    left, right = ones & rare[element], ~ones & rare[element]
+    count = other_times[element[left]]
+    first = np.searchsorted(element[right], element[left]) - (np.cumsum(count) - count)
+    met = owner[right][np.repeat(first, count) + np.arange(count.sum())] - split
+    width = len(texts) - split
+    shared = np.bincount(np.repeat(owner[left], count) * width + met, minlength=split * width).reshape(split, width).astype(float)
+    common = (meetings > 64)[element]
+    owner, column = owner[common], np.unique(element[common], return_inverse=True)[1]
+    for begin in range(0, int(column.max(initial=-1)) + 1, 4096):
+        part = slice(*np.searchsorted(column, [begin, begin + 4096]))
+        has = np.zeros((len(texts), 4096), np.float32)
+        has[owner[part], column[part] - begin] = 1
+        shared += has[:split] @ has[split:].T
+    return shared / np.maximum(total[:split, None] + total[None, split:] - shared, 1)
+
+
+def _block_links(similarity: float, words: int):
+    def links(block: pd.DataFrame) -> pd.DataFrame:
+        """Links between the open texts and the others of a block, without those
+        that only join what earlier ones have joined."""
+        block = block.sort_values("open", ascending=False, kind="stable")
+        nodes, split = block["node"].to_numpy(), int(block["open"].sum())
+        alike = similarities([text.encode() for text in block["text"]], split, words) >= similarity
+        joined, found = np.arange(len(nodes) - split), []
+        for one, row in enumerate(alike):
+            others = np.flatnonzero(row)
+            groups, first = np.unique(joined[others], return_index=True)
+            found += [(nodes[one], nodes[split + other]) for other in others[first]]
+            if len(groups) > 1:
+                joined[np.isin(joined, groups)] = groups[0]
+        return pd.DataFrame(found, columns=["node", "other"])
+    return links
+
+
+def candidate_pairs(signed: DataFrame, similarity: float, small_bucket: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Distinct (node, other) whose signatures agree nearly as much as ``similarity``,
+    and the members of large buckets.
 
     In buckets of up to ``small_bucket`` texts all pairs are compared.  In larger
-    ones each text is compared with one that a hash picks, another in every bucket,
-    and stays for another turn, in a bucket of one more band, unless its signature
-    leaves no doubt that the two are similar.  Later turns have far fewer texts, so
-    buckets of up to eight times that size count as small there.  Turns end when no
-    large bucket is left."""
+    ones each text is compared with one that a hash picks, named ``other`` there."""
     margin = 4 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
     agreement = F.size(F.filter(F.zip_with("registers", "others", lambda a, b: a == b), lambda same: same)) / REGISTERS
-    members = signed.select("node", F.posexplode("bands").alias("band", "bucket"))
-    found, turn = None, 0
-    while True:
-        turn += 1
-        buckets = (members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", "bucket"), "node"))["node"].alias("other"),
-                                                 F.count("*").alias("n")).where("n > 1"))
-        together = stored(members.join(buckets, "bucket"))
-        limit = small_bucket * min(4 ** (turn - 1), 8)
-        small, large = together.where(F.col("n") <= limit), together.where(F.col("n") > limit)
-        pairs = (small.drop("other").join(small.select("bucket", F.col("node").alias("other")), "bucket")
-                 .where("node > other").select("node", "other")
-                 .unionByName(large.where("node <> other").select("node", "other")).distinct())
-        judged = stored(pairs.join(signed.select("node", "registers"), "node")
-                        .join(signed.select(F.col("node").alias("other"), F.col("registers").alias("others")), "other")
-                        .select("node", "other", agreement.alias("agreement")))
-        near = judged.where(F.col("agreement") >= similarity - margin).select("node", "other")
-        found = near if found is None else found.unionByName(near)
-        if turn == BANDS or not large.take(1):
-            return found.distinct()
-        doubtful = judged.where(F.col("agreement") < similarity + margin / 2)
-        staying = stored(large.join(doubtful, ["node", "other"]).select("node", "band", "bucket"))
-        signed = stored(signed.join(staying.select("node").distinct(), "node", "left_semi"))
-        following = F.element_at("bands", ((F.col("band") + turn) % BANDS + 1).cast("int"))
-        members = (staying.join(signed.select("node", "bands"), "node")
-                   .select("node", "band", F.xxhash64("bucket", following).alias("bucket")))
+    members = signed.select("node", "size", F.explode("bands").alias("bucket"))
+    buckets = (members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", "bucket"), "node"))["node"].alias("other"),
+                                             F.count("*").alias("n")).where("n > 1"))
+    together = stored(members.join(buckets, "bucket"))
+    small, large = together.where(F.col("n") <= small_bucket), together.where(F.col("n") > small_bucket)
+    pairs = (small.select("node", "bucket").join(small.select("bucket", F.col("node").alias("other")), "bucket")
+             .where("node > other").select("node", "other")
+             .unionByName(large.where("node <> other").select("node", "other")).distinct())
+    near = (pairs.join(signed.select("node", "registers"), "node")
+            .join(signed.select(F.col("node").alias("other"), F.col("registers").alias("others")), "other")
+            .where(agreement >= similarity - margin).select("node", "other"))
+    return near, large
+
+
+def links_in_large_buckets(large: DataFrame, alike: DataFrame, texts: DataFrame, similarity: float, words: int) -> DataFrame:
+    """Links of all texts that ``alike`` does not link to the picked text of their bucket."""
+    placed = stored(large.join(alike.select("node", "other", F.lit(True).alias("linked")), ["node", "other"], "left")
+                    .select("bucket", "node", "size", (F.col("linked").isNull() & (F.col("node") != F.col("other"))).alias("open")))
+    parts = lambda which: F.ceil(F.greatest(F.count(which) / BLOCK_TEXTS, F.sum(F.when(which, F.col("size"))) / BLOCK_BYTES)).cast("int")
+    is_open = F.when(F.col("open"), True)
+    cut = placed.join(placed.groupBy("bucket").agg(parts(is_open).alias("rows"), parts(F.lit(True)).alias("columns"),
+                                                   F.count(is_open).alias("n_open")).where("n_open > 0"), "bucket")
+    own = lambda count: F.pmod(F.xxhash64("node", "bucket"), F.col(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    blocks = (cut.where("open").select("bucket", "node", "open", own("rows").alias("row"), each("columns").alias("column"))
+              .unionByName(cut.select("bucket", "node", F.lit(False).alias("open"), each("rows").alias("row"), own("columns").alias("column"))))
+    return (blocks.join(texts, "node").groupBy("bucket", "row", "column")
+            .applyInPandas(_block_links(similarity, words), "node binary, other binary").where("node <> other"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5) -> DataFrame:
@@ -156,13 +208,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5) ->
     # Equal texts share a node; texts without words have one for each row.
     node = F.when(text.rlike(r"[^\x20\x09-\x0D]"), F.unhex(F.md5(text))).otherwise(row_key())
     texts = docs.select(node.alias("node"), text.alias("text"))
-    signed = stored(texts.mapInArrow(_sign(words), "node binary, bands array<long>, registers array<short>")
+    signed = stored(texts.mapInArrow(_sign(words), "node binary, bands array<long>, registers array<short>, size long")
                     .dropDuplicates(["node"]))
-    pairs = stored(candidate_pairs(signed, similarity))
+    pairs, large = candidate_pairs(signed, similarity)
     once = texts.dropDuplicates(["node"])
-    alike = (pairs.join(once, "node")
+    alike = (stored(pairs).join(once, "node")
              .join(once.select(F.col("node").alias("other"), F.col("text").alias("other_text")), "other")
              .where(_overlap(words)("text", "other_text") >= similarity).select("node", "other"))
+    if large.take(1):
+        alike = stored(alike)
+        alike = alike.unionByName(links_in_large_buckets(large, alike, once, similarity, words))
     rows = stored(docs.groupBy("doc_id", row_key().alias("row"), node.alias("node")).agg(F.count("*").alias("copies"))
                   .join(connected(alike), "node", "left").withColumn("root", F.coalesce("root", "node")))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
