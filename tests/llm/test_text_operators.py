@@ -38,6 +38,15 @@ def test_personal_data_rules_and_redaction(spark):
     assert clean[4] == "é [phone] é [ip]" and clean[7] is None and clean[8] == ""
 
 
+def test_personal_data_in_looser_formats(spark):
+    # Contact data made up for the test.
+    texts = ["Please call 771-555-1655 today", "write to jane.doe [at] mail [dot] org now", "on 2024-01-02 10 30 we met", "order 771-555-1655",
+             "host 192.168.100.200"]
+    found = personal_data.redact(personal_data.find_personal_data(documents(spark, list(enumerate(texts)))))
+    clean = [r.text for r in found.orderBy("doc_id").collect()]
+    assert clean == ["Please call [phone] today", "write to [email] now", texts[2], texts[3], "host [ip]"]
+
+
 def test_trees_learn_format():
     rng = np.random.default_rng(1)
     x = rng.integers(0, 12, (600, len(personal_data.FEATURES))).astype(float)

@@ -4,10 +4,11 @@ Strict patterns find e-mail addresses, IP addresses, card numbers and phone
 numbers; what they find always counts.  High-recall generators then propose
 further, overlapping spans, such as a phone number without its plus sign.
 Boosted trees judge these by format and context.  They learn from candidates
-that the strict rules confirm or refute, but never see the marks the rules
-rest on (plus sign, @, check digit), so they can recognise the same data where
-these marks are missing.  Each kind has its own threshold, set on candidates
-held back from training so that almost no wrong span passes.
+that the strict rules confirm, from candidates that something refutes (a date, a
+failed check digit, a wrong number of digits) and from composed examples of the
+looser formats.  Look-alikes that nothing confirms or refutes teach nothing.
+Each kind has its own threshold, set on candidates held back from training so
+that almost no wrong span passes; refuted candidates never pass.
 
 Everything that touches texts is a Spark expression; the trees are fitted to a
 bounded sample of candidate features and become a Spark expression too.
@@ -16,6 +17,7 @@ bounded sample of candidate features and become a Spark expression too.
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Callable
 
 import numpy as np
@@ -113,6 +115,31 @@ def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda other: (other["start"] < span["end"]) & (other["end"] > span["start"]))
 
 
+def _refuted(span: Column) -> Column:
+    """Whether a candidate cannot be what it looks like."""
+    value, digits = span["value"], _digits(span["value"])
+    date = r"(?<![0-9])(?:(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2})(?![0-9])"
+    return (F.when(span["kind"] == KINDS.index("email"), ~value.rlike("[A-Za-z]{2}$") | value.rlike(r"[^ ]\. "))
+            .when(span["kind"] == KINDS.index("card"), ~_check_digit_fits(digits))
+            .otherwise(~F.length(digits).between(9, 15) | value.rlike(r"^[0-9]+(?:\.[0-9]+){3}$") | value.rlike(date)))
+
+
+def composed_examples(count: int = 400) -> list[str]:
+    """Invented lines with one candidate each; those at even places are personal data."""
+    rng = random.Random(5)
+    number = lambda form: "".join(str(rng.randrange(1, 10)) if c == "d" else c for c in form)
+    word = lambda: "".join(rng.choice("abcdefghiklmnoprstuvw") for _ in range(rng.randrange(3, 10)))
+    lines = []
+    for _ in range(count // 2):
+        phone = number(rng.choice(["ddd-ddd-dddd", "(ddd) ddd-dddd", "0ddd ddd dddd", "ddd.ddd.dddd", "0dd dddd dddd"]))
+        at, dot = rng.choice([(" [at] ", " [dot] "), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" @ ", " . ")])
+        lines += [rng.choice(["call ", "phone: ", "tel ", "you reach me under ", ""]) + phone,
+                  rng.choice(["order ", "item no. ", "version ", "isbn ", "ref "]) + phone,
+                  rng.choice(["mail ", "write to ", "contact: ", "ask ", ""]) + word() + rng.choice(["", "." + word()]) + at + word() + dot + rng.choice(["org", "com", "net", "de"]),
+                  f"{word()} (at) {word()}. {word()}"]
+    return lines
+
+
 def _grow(x: np.ndarray, slope: np.ndarray, bend: np.ndarray, depth: int):
     """A regression tree: (feature, limit, below, above), or a leaf's value."""
     worth = lambda g, h: g * g / (h + 1.0)
@@ -172,18 +199,21 @@ def find_personal_data(docs: DataFrame, sample_texts: int = 20_000) -> DataFrame
 
     Both are ordered by start, then kind; starts and ends count code points and
     the end is exclusive.  ``spans`` holds the rule spans and the candidates that
-    the trees accept.  The trees learn from about ``sample_texts`` texts, chosen
-    by hash.  Null and empty texts have no spans; texts are read whole.
+    the trees accept.  The trees learn from composed examples and from about
+    ``sample_texts`` texts, chosen by hash.  Null and empty texts have no spans; texts are read whole.
     """
     share = min(1.0, sample_texts / max(1, docs.count()))
     text = whole_text()
-    sampled = docs.select("doc_id", "text").where(
+    composed = (docs.sparkSession.range(1).select(F.posexplode(F.split(F.lit("\n".join(composed_examples())), "\n")).alias("place", "text"))
+                .select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text", (F.col("place") % 2 == 0).alias("known")))
+    sampled = docs.select("doc_id", "text", F.lit(None).cast("boolean").alias("known")).where(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
-    rows = (_with_candidates(with_rule_spans(sampled)).select("doc_id", F.explode("candidates").alias("span"), *(f"{k}_spans" for k in KINDS))
+    sampled = sampled.unionByName(composed)
+    rows = (_with_candidates(with_rule_spans(sampled)).select("doc_id", "known", F.explode("candidates").alias("span"), *(f"{k}_spans" for k in KINDS))
             .select("doc_id", "span.start", *(c.alias(n) for n, c in _candidate_features(F.col("span")).items()),
-                    F.coalesce(*(F.when(F.col("span.kind") == i, _overlaps(F.col("span"), F.col(f"{kind}_spans")))
-                                 for i, kind in enumerate(KINDS))).alias("real"))
-            .orderBy("doc_id", "start", *FEATURES).collect())
+                    F.coalesce("known", *(F.when((F.col("span.kind") == i) & _overlaps(F.col("span"), F.col(f"{kind}_spans")), True)
+                                          for i, kind in enumerate(KINDS)), F.when(_refuted(F.col("span")), False)).alias("real"))
+            .where("real is not null").orderBy("doc_id", "start", *FEATURES, "real").collect())
     x = np.array([[row[name] for name in FEATURES] for row in rows], dtype=float).reshape(len(rows), len(FEATURES))
     trees, limits = fit_candidate_trees(x, np.array([row["real"] for row in rows], dtype=float))
 
@@ -191,7 +221,7 @@ def find_personal_data(docs: DataFrame, sample_texts: int = 20_000) -> DataFrame
         features = _candidate_features(span)
         score = sum((_tree_column(tree, features) for tree in trees), F.lit(0.0))
         limit = F.coalesce(*(F.when(span["kind"] == kind, F.lit(value)) for kind, value in limits.items()), F.lit(math.inf))
-        return score >= limit
+        return ~_refuted(span) & (score >= limit)
 
     short = lambda spans: F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"]))
     found = with_rule_spans(docs).withColumn("rule_spans", short(F.concat(*(f"{kind}_spans" for kind in KINDS))))
