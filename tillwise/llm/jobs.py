@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import (exact_dedup, html_extraction, language_id, near_dedup, packing, page_layouts, passage_dedup,
-                          personal_data, pieces, quality_rules, sharding)
+                          periodic_runs, personal_data, pieces, quality_rules, sharding, source_divergence)
 from tillwise.llm.tables import read_table
 
 
@@ -86,3 +86,23 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
                                               read_table(spark, source_dir, "labels"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         "base_failed", "rule", "kept")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest one (of equal
+    ones the first, then that of the smallest period), and digests of all runs and
+    of the text without the repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs.find_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return found.withColumn("exponent_milli", F.expr("1000 * length div period"))
+
+
+def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the words of each source depart from those of the other sources
+    and of its language."""
+    return source_divergence.source_divergence(read_table(spark, source_dir, "documents"))
