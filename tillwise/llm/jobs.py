@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import (exact_dedup, html_extraction, language_id, near_dedup, packing, page_layouts, passage_dedup,
-                          periodic_runs, personal_data, pieces, quality_rules, sharding, source_divergence)
+                          periodic_runs, personal_data, pieces, quality_rules, sharding, source_divergence, vector_dedup)
 from tillwise.llm.tables import read_table
 
 
@@ -106,3 +106,8 @@ def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far the words of each source depart from those of the other sources
     and of its language."""
     return source_divergence.source_divergence(read_table(spark, source_dir, "documents"))
+
+
+def linked_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near-duplicate vectors: links of every vector, and which one of each component stays."""
+    return vector_dedup.linked_vectors(read_table(spark, source_dir, "embeddings"))
