@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,20 +39,75 @@ def overwrite_table(df: DataFrame, name: str, partition_by: list[str] | None = N
     """Replace a stored table's rows *and* schema with ``df`` and return the
     version just written.
 
-    The rows go to a new folder first; only then does the table name point to
-    it.  A stop midway leaves the old version in place, whoever still reads
-    the old version can finish, and ``df`` may read ``name`` itself.  The
-    returned DataFrame reads this very version, whatever happens to the name
-    later.  Old versions stay until storage retention removes them."""
+    The rows go to a new folder first.  If the columns stay the same, the table
+    then moves there in one catalog step.  Otherwise the new version gets a name
+    of its own, which takes the place of the old one; ``stored_table`` completes
+    that if it was stopped midway.  So a stop at any point leaves either the old
+    version or the new one, whoever still reads the old version can finish, and
+    ``df`` may read ``name`` itself.  The returned DataFrame reads this very
+    version, whatever happens to the name later.  Old versions stay until storage
+    retention removes them."""
     spark = df.sparkSession
     location = new_version_location(spark, name)
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
+    written = spark.read.parquet(location)
+    _complete_replacement(spark, name)
+    if not partition_by and spark.catalog.tableExists(name) and _same_plain_columns(spark.table(name), written, name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+        return written
+    spark.catalog.createTable(_next_name(name), path=location, source="parquet", schema=None)
     if partition_by:
-        spark.catalog.recoverPartitions(name)
-    return spark.read.parquet(location)
+        spark.catalog.recoverPartitions(_next_name(name))
+    _complete_replacement(spark, name)
+    return written
+
+
+def _next_name(name: str) -> str:
+    namespace, table = _parts(name)
+    return qualified(namespace, f"{table}__next")
+
+
+def _same_plain_columns(old: DataFrame, new: DataFrame, name: str) -> bool:
+    """Whether both have the same columns and ``name`` is not split into parts."""
+    parted = any(column.isPartition for column in old.sparkSession.catalog.listColumns(name))
+    return old.dtypes == new.dtypes and not parted
+
+
+def _complete_replacement(spark: SparkSession, name: str) -> None:
+    """Put the next version of a table, if there is one, in its place."""
+    if spark.catalog.tableExists(_next_name(name)):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"ALTER TABLE {_next_name(name)} RENAME TO {name}")
+
+
+def stored_table(spark: SparkSession, name: str) -> DataFrame:
+    """The current version of a stored table, also after a stopped replacement.
+    A table that was never stored is an error."""
+    _complete_replacement(spark, name)
+    return spark.table(name)
+
+
+def replace_parts(rows: DataFrame, name: str, part: str, touched: Sequence[str]) -> None:
+    """Replace the ``touched`` parts of a table split by the text column ``part``.
+
+    ``rows`` holds what these parts shall contain.  It is written to a new folder;
+    then each part moves there in one catalog step.  The files of all other parts
+    stay as they are.  After a stop midway, some parts are new and some old, each
+    of them whole."""
+    spark = rows.sparkSession
+    location = new_version_location(spark, name)
+    rows.write.partitionBy(part).parquet(location)
+    filled = {r[0] for r in rows.sparkSession.read.schema(rows.schema).parquet(location).select(part).distinct().collect()}
+    for value in touched:
+        spec = f"PARTITION (`{part}` = '{value}')"
+        if value in filled:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} LOCATION '{location}/{part}={value}'")
+            spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{location}/{part}={value}'")
+        else:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
+    spark.catalog.refreshTable(name)
 
 
 def publish(df: DataFrame, name: str, kind: str = "view") -> DataFrame:
@@ -94,7 +149,7 @@ def load_bronze(spark: SparkSession, sources: Mapping[str, DataFrame],
 
 def read_source(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:
     """Scan the bronze table of logical source ``name``."""
-    return spark.table(qualified(namespace, f"bronze_{name}"))
+    return stored_table(spark, qualified(namespace, f"bronze_{name}"))
 
 
 def load_seed(df: DataFrame, name: str, namespace: str | None = None) -> DataFrame:
