@@ -40,26 +40,31 @@ def ntile_from_rank(rank: Column, total: Column, buckets: int) -> Column:
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "_rank",
-                total_col: str = "_total", partitions: int | None = None) -> DataFrame:
+                total_col: str = "_total", partitions: int | None = None, within: Sequence[str] = ()) -> DataFrame:
     """Add the 1-based position of each row in ``order`` and the row count.
-    ``order`` must be a strict total order (end it with a unique key)."""
+    ``order`` must be a strict total order (end it with a unique key).
+
+    With ``within``, columns without NULLs, position and count are those in each
+    group of equal values.  All groups share one sort, which spreads a large group
+    over many tasks."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [*map(F.col, within), *order]
     placed = (df.repartitionByRange(n_parts, *order)
               .sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    # One row per partition: a bounded, tiny table, safe to broadcast.
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy(F.lit(0))
+    # One row per partition and group in it: a bounded, small table, safe to broadcast.
+    sizes = placed.groupBy("_part", *within).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    group = Window.partitionBy(*(within or [F.lit(0)]))
+    running = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        "_part", "_first",
+        "_part", *within, "_first",
         F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_before"),
-        F.sum("_n").over(everything).alias(total_col))
-    return (placed.join(F.broadcast(offsets), "_part")
+        F.sum("_n").over(group).alias(total_col))
+    return (placed.join(F.broadcast(offsets), ["_part", *within])
             .withColumn(rank_col, F.col("_before") + (F.col("_pos") - F.col("_first")) + 1)
             .drop("_part", "_pos", "_first", "_before"))
 
@@ -75,13 +80,14 @@ def score_order(value: str, key: str, higher_is_better: bool) -> list[Column]:
 
 
 def quantile_score(df: DataFrame, value: str, key: str, score_col: str,
-                   higher_is_better: bool = True, buckets: int = 5) -> DataFrame:
-    """Add an equal-count score from 1 to ``buckets``, ``buckets`` best.
+                   higher_is_better: bool = True, buckets: int = 5, within: Sequence[str] = ()) -> DataFrame:
+    """Add an equal-count score from 1 to ``buckets``, ``buckets`` best, over all
+    rows or in each group of ``within``.
 
     Lower-is-better reverses the sort; it is not ``buckets + 1`` minus an
     ascending score.  All input columns are kept, so several scores can be
     chained without joins.
     """
-    ranked = global_rank(df, score_order(value, key, higher_is_better))
+    ranked = global_rank(df, score_order(value, key, higher_is_better), within=within)
     return (ranked.withColumn(score_col, ntile_from_rank(F.col("_rank"), F.col("_total"), buckets))
             .drop("_rank", "_total"))

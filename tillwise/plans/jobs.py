@@ -12,14 +12,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import churn, customers, history, orders, reports, staging, trends
-from tillwise.operators.rfm import recency_score
+from tillwise.operators import churn, customers, history, orders, reports, rfm, staging, trends
 from tillwise.plans import checks
 from tillwise.plans.build import daily_build as run_daily_build
 from tillwise.plans.pipeline import CustomerAnalytics
-from tillwise.sources.marketplace import Marketplace
+from tillwise.sources.marketplace import SOURCE_FILES, Marketplace
 from tillwise.sources.tables import ensure_namespace, load_bronze as store_bronze, load_seed, overwrite_table, \
-    publish, qualified, read_source
+    publish, qualified, read_source, store_bronze as store_sources
 
 BRONZE_NAMESPACE = "tillwise_bronze"
 MART_NAMESPACE = "tillwise_marts"
@@ -75,7 +74,7 @@ def repeat_buyer_lifespan(spark, source_dir): return _ca(spark, source_dir).repe
 
 def quantile_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """The recency score alone."""
-    return recency_score(_ca(spark, source_dir).rfm_metrics)
+    return rfm.recency_score(_ca(spark, source_dir).rfm_metrics)
 
 
 def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,6 +146,7 @@ def customer_zip_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- developments over months --------------------------------------------
 BACKTEST_FIRST = dt.datetime(2021, 9, 1)
 BACKTEST_LAST = dt.datetime(2023, 9, 1)
+MIGRATION_LAST = dt.datetime(2024, 3, 1)
 
 
 def monthly_cohort_retention(spark, source_dir): return trends.monthly_cohort_retention(
@@ -159,6 +159,14 @@ def churn_tier_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
                                       history.month_starts(BACKTEST_FIRST, BACKTEST_LAST))
 
 
+def rfm_segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Moves of people between RFM segments from each month start to the next."""
+    ca = _ca(spark, source_dir)
+    months = history.month_starts(REBUILD_FIRST, MIGRATION_LAST)
+    metrics = rfm.rfm_metrics_at(ca.customer_orders, ca.order_payments_summary, months)
+    return rfm.segment_migration(rfm.customer_rfm(metrics, within=["snapshot"]))
+
+
 def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     ca = _ca(spark, source_dir)
     return trends.seller_delivery_performance(ca.stage_order_items, ca.stage_orders)
@@ -279,6 +287,27 @@ def location_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.location_as_of(location_history_rebuild(spark, source_dir), AS_OF)
 
 
+# -- retention -----------------------------------------------------------
+RETENTION_NAMESPACE = "tillwise_retention"
+
+
+def purge_inactive_people(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the extract and its location history, then remove people who have not
+    ordered for 730 days from both."""
+    from tillwise.plans import retention
+    from tillwise.plans.location import snapshot_run
+    raw = Marketplace(spark, source_dir)
+    ensure_namespace(spark, RETENTION_NAMESPACE)
+    # A plan left by a stopped run was made for tables that are now replaced.
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(RETENTION_NAMESPACE, retention.PLAN)}")
+    store_sources(spark, {name: raw.raw(name) for name in retention.OWNER}, RETENTION_NAMESPACE)
+    history_table = qualified(RETENTION_NAMESPACE, "customer_location_history")
+    snapshot_run(spark, history_table, _ca(spark, source_dir).customer_location_current, HISTORY_AT, fresh=True)
+    tables = {name: qualified(RETENTION_NAMESPACE, f"bronze_{name}") for name in retention.OWNER}
+    report = retention.purge_inactive_people(spark, RETENTION_NAMESPACE, tables, history_table)
+    return report.replace(SOURCE_FILES, subset=["source"]).withColumnRenamed("source", "table_name")
+
+
 # -- streams -------------------------------------------------------------
 def items_enriched_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillwise.streaming.upserts import run_items_enriched_stream
