@@ -4,7 +4,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tests.builders import analytics, customer, order, payment, ts
 from tillwise.operators import quality
+from tillwise.plans import checks
 
 
 def test_declared_checks_on_planted_values(spark):
@@ -49,10 +51,30 @@ def test_report_statuses(spark):
     assert report.filter(F.col("violations") > 0).count() == 2
 
 
-def test_suite_has_55_checks(spark, small_dir):
-    from tillwise.plans.checks import suite_checks
-    from tillwise.plans.pipeline import CustomerAnalytics
-    checks = suite_checks(CustomerAnalytics.from_folder(spark, small_dir))
-    assert len(checks) == 55
-    assert len({c.name for c in checks}) == 55
-    assert [c.name for c in checks if c.severity == "warn"] == ["payment_reconciliation"]
+def test_suite_counts_planted_defects(spark):
+    """Made-up extract with a known number of defects; all other checks pass."""
+    ca = analytics(
+        spark,
+        customers=[customer("c1", "ana"), customer("c1", "ana"), customer("c2", None), customer("c3", "bia")],
+        orders=[order("o1", "c1", "2022-01-01"), order("o2", "c2", "2022-01-02", status="Delivered"),
+                order("o3", "c3", "2022-01-03", status="returned"), order("o4", "c3", "2022-01-04", status="returned"),
+                order("o5", "unknown", "2022-01-05"), order("o6", "unknown", "2022-01-05", status=None)],
+        order_items=[("o1", 1, None, "s1", ts("2022-01-09"), 10.0, 1.0), ("o3", 1, "p1", "s9", ts("2022-01-09"), 10.0, 1.0),
+                     ("o9", 1, "p1", "s1", ts("2022-01-09"), 10.0, 1.0), ("o9", 2, "p8", "s1", ts("2022-01-09"), 10.0, 1.0)],
+        order_payments=[payment("o3", 1, 11.02)],
+        products=[("p1", None, None, None, None, None, None)], sellers=[("s1", "01037", None, "SP")])
+    report = {r.check_name: (r.severity, r.violations, r.status) for r in checks.quality_suite(ca).collect()}
+    assert len(report) == 55
+    assert {name: row for name, row in report.items() if row[2] != "pass"} == {
+        "not_null_stage_customers_customer_unique_id": ("error", 1, "error"),
+        "not_null_stage_order_items_product_id": ("error", 1, "error"),
+        "unique_stage_customers_customer_id": ("error", 1, "error"),
+        "accepted_values_stage_orders_order_status": ("error", 2, "error"),
+        "relationships_stage_orders_customer_id": ("error", 1, "error"),
+        "relationships_stage_order_items_product_id": ("error", 1, "error"),
+        "relationships_stage_order_items_seller_id": ("error", 1, "error"),
+        "relationships_stage_order_items_order_id": ("error", 1, "error"),
+        "not_null_customer_orders_customer_unique_id": ("error", 1, "error"),
+        "unique_customer_orders_order_id": ("error", 1, "error"),
+        **{f"not_null_{m}_customer_unique_id": ("error", 1, "error") for m in ["customer_location_current", *checks.MARTS]},
+        "payment_reconciliation": ("warn", 1, "warn")}

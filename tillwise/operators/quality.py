@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.customers import PERSON
@@ -72,6 +72,41 @@ def check_payment_reconciliation(items: DataFrame, payments_summary: DataFrame,
             .filter(F.col("diff") > F.lit(tolerance).cast("decimal(22,2)")))
 
 
+@dataclass(frozen=True)
+class ColumnRule:
+    """What a check asks of one column: ``not_null``, ``unique`` or ``accepted``
+    (one of ``values``)."""
+    name: str
+    column: str
+    kind: str
+    values: tuple = ()
+
+
+def column_violations(df: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
+    """``(check_name, violations)`` for all rules on one relation, from one scan.
+
+    Not-null rules count NULL rows; the others count distinct offending values.
+    Columns that must be unique are grouped by value; of the others, only
+    offending values are passed on."""
+    def entry(column: str) -> Column:
+        accepted = [v for rule in rules if rule.column == column for v in rule.values]
+        off_list = F.coalesce(~F.col(column).isin(accepted), F.lit(False)) if accepted else F.lit(False)
+        grouped = any(rule.column == column and rule.kind == "unique" for rule in rules)
+        counts = F.lit(True) if grouped else F.col(column).isNull() | off_list
+        return F.struct(F.when(counts, F.lit(column)).alias("column"), F.col(column).cast("string").alias("value"),
+                        off_list.alias("off_list"))
+
+    values = (df.select(F.inline(F.array(*map(entry, dict.fromkeys(rule.column for rule in rules)))))
+              .where(F.col("column").isNotNull()).groupBy("column", "value", "off_list").agg(F.count("*").alias("n")))
+    null, known = F.col("value").isNull(), F.col("value").isNotNull()
+    found = {"not_null": F.when(null, F.col("n")), "unique": F.when(known & (F.col("n") > 1), 1),
+             "accepted": F.when(F.col("off_list"), 1)}
+    counted = values.agg(*(F.coalesce(F.sum(F.when(F.col("column") == rule.column, found[rule.kind])), F.lit(0))
+                           .cast("long").alias(f"v{i}") for i, rule in enumerate(rules)))
+    return counted.select(F.inline(F.array(*(F.struct(F.lit(rule.name).alias("check_name"), F.col(f"v{i}").alias("violations"))
+                                             for i, rule in enumerate(rules)))))
+
+
 @dataclass(frozen=True)
 class Check:
     """A named check: ``violations`` is a DataFrame whose row count is the
@@ -81,12 +116,16 @@ class Check:
     violations: DataFrame
 
 
+def with_status(counts: DataFrame) -> DataFrame:
+    """Adds the status of each check: pass, or its severity."""
+    return counts.withColumn(
+        "status", F.when(F.col("violations") == 0, F.lit("pass")).otherwise(F.col("severity")))
+
+
 def quality_report(checks: Sequence[Check]) -> DataFrame:
-    """One row per check: name, severity, violation count and status (pass,
-    or the severity).  All counts are evaluated in one job."""
+    """One row per check: name, severity, violation count and status.  All counts
+    are evaluated in one job."""
     parts = [c.violations.agg(F.count(F.lit(1)).alias("violations"))
              .select(F.lit(c.name).alias("check_name"), F.lit(c.severity).alias("severity"), "violations")
              for c in checks]
-    report = reduce(DataFrame.unionByName, parts)
-    return report.withColumn(
-        "status", F.when(F.col("violations") == 0, F.lit("pass")).otherwise(F.col("severity")))
+    return with_status(reduce(DataFrame.unionByName, parts))

@@ -129,23 +129,27 @@ def custom_checks(ca: CustomerAnalytics) -> list[quality.Check]:
     ]
 
 
-def suite_checks(ca: CustomerAnalytics) -> list[quality.Check]:
-    """All 55 checks.  Not-null checks count NULL rows; unique, accepted-value
-    and relationship checks count distinct offending values."""
-    checks = [quality.Check(f"not_null_{rel}_{col}", "error", quality.check_not_null(getattr(ca, rel), col))
-              for rel, col in ALL_NOT_NULL]
-    checks += [quality.Check(f"unique_{rel}_{col}", "error", quality.check_unique(getattr(ca, rel), col))
-               for rel, col in ALL_UNIQUE]
-    checks += [quality.Check(f"accepted_values_{rel}_{col}", "error",
-                             quality.check_accepted_values(getattr(ca, rel), col, values))
-               for rel, col, values in ALL_ACCEPTED]
-    checks += [quality.Check(f"relationships_{child}_{col}", "error",
-                             quality.check_relationship(getattr(ca, child), col, getattr(ca, parent), field)
-                             .select(col).distinct())
-               for child, col, parent, field in ALL_RELATIONSHIPS]
-    return checks + custom_checks(ca)
+def column_rules() -> dict[str, list[quality.ColumnRule]]:
+    """The 44 checks that look at one column each, by relation."""
+    rules = [(rel, quality.ColumnRule(f"not_null_{rel}_{col}", col, "not_null")) for rel, col in ALL_NOT_NULL]
+    rules += [(rel, quality.ColumnRule(f"unique_{rel}_{col}", col, "unique")) for rel, col in ALL_UNIQUE]
+    rules += [(rel, quality.ColumnRule(f"accepted_values_{rel}_{col}", col, "accepted", tuple(values)))
+              for rel, col, values in ALL_ACCEPTED]
+    return {rel: [rule for r, rule in rules if r == rel] for rel in dict.fromkeys(r for r, _ in rules)}
+
+
+def other_checks(ca: CustomerAnalytics) -> list[quality.Check]:
+    """The checks between relations; those of relationships count distinct orphan keys."""
+    return custom_checks(ca) + [
+        quality.Check(f"relationships_{child}_{col}", "error",
+                      quality.check_relationship(getattr(ca, child), col, getattr(ca, parent), field).select(col).distinct())
+        for child, col, parent, field in ALL_RELATIONSHIPS]
 
 
 def quality_suite(ca: CustomerAnalytics) -> DataFrame:
-    """One row per check: ``check_name, severity, violations, status``."""
-    return quality.quality_report(suite_checks(ca))
+    """One row for each of the 55 checks: ``check_name, severity, violations, status``.
+    All checks on the columns of one relation share a scan."""
+    columns = reduce(DataFrame.unionByName, (
+        quality.column_violations(getattr(ca, rel), rules) for rel, rules in column_rules().items()))
+    columns = columns.select("check_name", F.lit("error").alias("severity"), "violations")
+    return quality.with_status(columns).unionByName(quality.quality_report(other_checks(ca)))
