@@ -11,14 +11,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.operators import churn, customers, history, orders, reports, rfm, staging, trends
 from tillwise.plans import checks
 from tillwise.plans.build import daily_build as run_daily_build
 from tillwise.plans.pipeline import CustomerAnalytics
+from tillwise.session import ensure_checkpoint_dir
 from tillwise.sources.marketplace import SOURCE_FILES, Marketplace
 from tillwise.sources.tables import ensure_namespace, load_bronze as store_bronze, load_seed, overwrite_table, \
-    publish, qualified, read_source, store_bronze as store_sources
+    publish, qualified, read_source, store_bronze as store_sources, stored_table
 
 BRONZE_NAMESPACE = "tillwise_bronze"
 MART_NAMESPACE = "tillwise_marts"
@@ -287,6 +289,22 @@ def location_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.location_as_of(location_history_rebuild(spark, source_dir), AS_OF)
 
 
+# -- customer dimension from new orders -----------------------------------
+def customer_dimension_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Update the stored dimension at every month start; returns the rows that each
+    run inserted or changed."""
+    from tillwise.plans.dimension import COLUMNS, RUN, dimension_run, start_dimension
+    ca = _ca(spark, source_dir)
+    ensure_namespace(spark, MART_NAMESPACE)
+    ensure_checkpoint_dir(spark)
+    table = qualified(MART_NAMESPACE, "customer_dimension")
+    start_dimension(spark, table)
+    bought, paid = ca.customer_orders.checkpoint(), ca.order_payments_summary.checkpoint()
+    for at in history.month_starts(REBUILD_FIRST, MIGRATION_LAST):
+        dimension_run(spark, table, bought, paid, at)
+    return stored_table(spark, table).select(F.col(RUN).cast("timestamp_ntz").alias("run_month"), *COLUMNS, "is_new")
+
+
 # -- retention -----------------------------------------------------------
 RETENTION_NAMESPACE = "tillwise_retention"
 

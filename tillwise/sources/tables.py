@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +90,14 @@ def stored_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def create_parted_table(spark: SparkSession, name: str, schema: str, part: str) -> None:
+    """An empty table split by the text column ``part``, in place of any old one."""
+    spark.sql(f"DROP TABLE IF EXISTS {_next_name(name)}")
+    spark.sql(f"CREATE TABLE {_next_name(name)} ({schema}) USING parquet PARTITIONED BY (`{part}`) "
+              f"LOCATION '{new_version_location(spark, name)}'")
+    _complete_replacement(spark, name)
+
+
 def replace_parts(rows: DataFrame, name: str, part: str, touched: Sequence[str]) -> None:
     """Replace the ``touched`` parts of a table split by the text column ``part``.
 
@@ -99,12 +108,14 @@ def replace_parts(rows: DataFrame, name: str, part: str, touched: Sequence[str])
     spark = rows.sparkSession
     location = new_version_location(spark, name)
     rows.write.partitionBy(part).parquet(location)
-    filled = {r[0] for r in rows.sparkSession.read.schema(rows.schema).parquet(location).select(part).distinct().collect()}
+    files = spark.read.schema(rows.schema).parquet(location).inputFiles()
+    folders = {unquote(file).rsplit("/", 1)[0] for file in files}
+    filled = {unquote(folder.rsplit("=", 1)[1]): folder for folder in folders}
     for value in touched:
         spec = f"PARTITION (`{part}` = '{value}')"
         if value in filled:
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} LOCATION '{location}/{part}={value}'")
-            spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{location}/{part}={value}'")
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} LOCATION '{filled[value]}'")
+            spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{filled[value]}'")
         else:
             spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
     spark.catalog.refreshTable(name)
