@@ -336,3 +336,8 @@ def latest_review_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillwise.streaming.upserts import run_latest_review_stream
     return run_latest_review_stream(spark, source_dir)
 
+
+
+def order_settlement_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillwise.streaming.settlement import run_settlement_stream
+    return run_settlement_stream(spark, source_dir)

@@ -91,7 +91,7 @@ def latest_review_stream(reviews_stream: DataFrame) -> DataFrame:
                              staging.REVIEW_RANK, staging.REVIEW_RANK)
 
 
-def _snapshot(spark: SparkSession, source_dir: str, names: Sequence[str]) -> str:
+def source_snapshot(spark: SparkSession, source_dir: str, names: Sequence[str]) -> str:
     """The folder with the paths, times and sizes of the files of some sources.
     A stream knows files by their path only, so replaced ones need a new run."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -104,7 +104,7 @@ def run_items_enriched_stream(spark: SparkSession, source_dir: str, run_dir: str
     """Consume the item source as a stream to the end and return the table.
     A later run goes on from where the last one ended, or starts anew if files
     it reads have changed since."""
-    run_dir = run_dir or run_dir_for(spark, "items_enriched_stream", _snapshot(
+    run_dir = run_dir or run_dir_for(spark, "items_enriched_stream", source_snapshot(
         spark, source_dir, ["order_items", "orders", "products", "category_translation", "sellers"]))
     stream = read_source_stream(spark, source_dir, "order_items", ORDER_ITEMS)
     enriched = items_enriched_stream(stream, CustomerAnalytics.from_folder(spark, source_dir))
@@ -124,7 +124,7 @@ def run_latest_review_stream(spark: SparkSession, source_dir: str, run_dir: str
     """Consume the review source as a stream to the end and return the table.
     A later run goes on from where the last one ended, or starts anew if files
     it reads have changed since."""
-    run_dir = run_dir or run_dir_for(spark, "latest_review_stream", _snapshot(spark, source_dir, ["order_reviews"]))
+    run_dir = run_dir or run_dir_for(spark, "latest_review_stream", source_snapshot(spark, source_dir, ["order_reviews"]))
     stream = read_source_stream(spark, source_dir, "order_reviews", ORDER_REVIEWS)
     write_upsert_log(latest_review_stream(stream), f"{run_dir}/table", f"{run_dir}/progress").awaitTermination()
     return read_latest_reviews(spark, f"{run_dir}/table")
