@@ -94,6 +94,11 @@ def snapshot_from_facts(facts: DataFrame) -> Column:
     return facts.agg(plus_one_day(F.max("last_order_date"))).scalar()
 
 
+def lifetime_spend() -> Column:
+    """Total paid, 0.00 when nothing was; the NULL person matches no payment."""
+    return F.when(F.col(PERSON).isNotNull(), F.coalesce(F.col("spend"), F.lit(0))).otherwise(F.lit(0)).cast("decimal(30,2)")
+
+
 def dim_customers(facts: DataFrame) -> DataFrame:
     """The customer dimension: first and last purchase, distinct orders,
     current address and total paid (0.00 when nothing was paid).
@@ -106,8 +111,7 @@ def dim_customers(facts: DataFrame) -> DataFrame:
         PERSON, "first_order_date", "last_order_date",
         F.col("order_count").alias("lifetime_order_count"),
         *[F.when(known, F.col(f"latest.{c}")).alias(c) for c in ADDRESS],
-        F.when(known, F.coalesce(F.col("spend"), F.lit(0))).otherwise(F.lit(0))
-        .cast("decimal(30,2)").alias("lifetime_spend"))
+        lifetime_spend().alias("lifetime_spend"))
 
 
 def repeat_buyer_lifespan(dim: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.customers import PERSON
+from tillwise.operators.churn import avg_gap_expr
+from tillwise.operators.customers import PERSON, lifetime_spend
 
 
 def estimated_ltv(spend: Column, orders: Column, lifespan: Column, gap: Column) -> Column:
@@ -17,16 +18,13 @@ def estimated_ltv(spend: Column, orders: Column, lifespan: Column, gap: Column)
     return F.coalesce(est, spend_d)
 
 
-def customer_ltv(dim: DataFrame, churn: DataFrame, lifespan: DataFrame) -> DataFrame:
-    """One row per dimension row: ``historical_ltv`` (lifetime spend) and
-    ``estimated_ltv``.  The lifespan is a one-row table read as a scalar
-    subquery; ``churn`` (the churn mart, or any table with
-    ``avg_days_between_orders`` per person) supplies each person's mean
-    order gap, and a NULL person matches none."""
+def customer_ltv(facts: DataFrame, lifespan: DataFrame) -> DataFrame:
+    """One row per person: ``historical_ltv`` (lifetime spend) and
+    ``estimated_ltv``, from the person's own facts.  The lifespan is a one-row
+    table read as a scalar subquery.  The NULL person has no order gap."""
     span = lifespan.select(F.col("avg_customer_lifespan_days")).scalar()
-    gaps = churn.select(F.col(PERSON).alias("_p"), "avg_days_between_orders")
-    joined = dim.join(gaps, F.col(PERSON) == F.col("_p"), "left")
-    return joined.select(
-        PERSON, F.col("lifetime_spend").alias("historical_ltv"),
-        estimated_ltv(F.col("lifetime_spend"), F.col("lifetime_order_count"), span,
-                      F.col("avg_days_between_orders")).alias("estimated_ltv"))
+    gap = F.when(F.col(PERSON).isNotNull(), avg_gap_expr(
+        F.col("first_order_date"), F.col("last_order_date"), F.col("row_count")))
+    return facts.select(
+        PERSON, lifetime_spend().alias("historical_ltv"),
+        estimated_ltv(lifetime_spend(), F.col("order_count"), span, gap).alias("estimated_ltv"))

@@ -30,6 +30,13 @@ def _ca(spark: SparkSession, source_dir: str) -> CustomerAnalytics:
     return CustomerAnalytics.from_folder(spark, source_dir)
 
 
+def _with_facts(spark: SparkSession, source_dir: str) -> CustomerAnalytics:
+    """For jobs that read several marts: the facts behind them are stored once."""
+    ca = _ca(spark, source_dir)
+    ca.store_facts()
+    return ca
+
+
 def _mart(df: DataFrame, name: str) -> DataFrame:
     ensure_namespace(df.sparkSession, MART_NAMESPACE)
     return overwrite_table(df, qualified(MART_NAMESPACE, name))
@@ -113,7 +120,7 @@ def order_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- reports -------------------------------------------------------------
 def customer_profile_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    ca = _ca(spark, source_dir)
+    ca = _with_facts(spark, source_dir)
     return reports.customer_profile_wide(ca.dim_customers, ca.customer_rfm, ca.customer_churn_risk,
                                          ca.customer_ltv)
 
@@ -201,7 +208,7 @@ def check_non_negative_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_mart_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillwise.operators.quality import check_mart_coverage as check
-    ca = _ca(spark, source_dir)
+    ca = _with_facts(spark, source_dir)
     return check(ca.customer_rfm, ca.customer_churn_risk, ca.customer_ltv)
 
 
@@ -213,13 +220,11 @@ def check_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillwise.operators.quality import quality_report as report
-    return report(checks.custom_checks(_ca(spark, source_dir)))
+    return report(checks.custom_checks(_with_facts(spark, source_dir)))
 
 
 def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    ca = _ca(spark, source_dir)
-    ca.store_facts()
-    return checks.quality_suite(ca)
+    return checks.quality_suite(_with_facts(spark, source_dir))
 
 
 # -- loads and tables ----------------------------------------------------

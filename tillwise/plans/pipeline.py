@@ -147,8 +147,4 @@ class CustomerAnalytics:
 
     @cached_property
     def customer_ltv(self) -> DataFrame:
-        # The order gaps need no reviews, so they come from the same facts
-        # as the dimension.
-        facts = self.paid_facts
-        gaps = churn.customer_churn_risk(facts, customers.snapshot_from_facts(facts))
-        return ltv.customer_ltv(self.dim_customers, gaps, self.repeat_buyer_lifespan)
+        return ltv.customer_ltv(self.paid_facts, self.repeat_buyer_lifespan)
