@@ -83,8 +83,9 @@ def test_language_on_held_out_texts(spark):
     assert found.where(language_id.held_out() & (F.col("lang") != F.col("lang_pred"))).count() == 0
     odd = {r.doc_id: r for r in language_id.identify_languages(documents(spark, [(1, None), (2, "12 !"), (3, "the thing")]), model).collect()}
     assert [odd[k].lang_pred for k in (1, 2, 3)] == ["und", "und", "aa"] and odd[1].rejected and odd[1].score == 0
-    with pytest.raises(ValueError):
-        language_id.train_language_model(docs.where("false"))
+    nothing = language_id.train_language_model(docs.where("false"))
+    unknown = language_id.identify_languages(documents(spark, [(1, None), (2, "12 !"), (3, "the thing")]), nothing).collect()
+    assert {(r.doc_id, r.lang_pred, r.score, r.rejected) for r in unknown} == {(1, "und", 0, True), (2, "und", 0, True), (3, "und", 0, False)}
 
 
 def test_main_text_of_unseen_layouts(spark):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|title|noscript|template|textarea|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>"
     r"|<[!?][^>]*>", re.S | re.I)
 ATTRIBUTES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Tags inside running text; all others end a block.
@@ -45,6 +45,7 @@ def page_blocks(page: str) -> Iterator[tuple[str, tuple[str, ...]]]:
     """Text and features of each block, in page order."""
     open_tags: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
+    own: tuple[str, ...] = ()  # attributes of a paragraph, list item or the like
     linked, in_link, at = 0, False, 0
 
     def block() -> tuple[str, tuple[str, ...]] | None:
@@ -56,7 +57,7 @@ def page_blocks(page: str) -> Iterator[tuple[str, tuple[str, ...]]]:
             facts.append("links")
         if text[-1] in ".!?…\"”":
             facts.append("sentence")
-        return text, tuple(x for _, above in open_tags for x in above) + tuple(facts)
+        return text, tuple(x for _, above in open_tags for x in above) + own + tuple(facts)
 
     for found in MARKUP.finditer(page):
         if found.start() > at:
@@ -71,8 +72,10 @@ def page_blocks(page: str) -> Iterator[tuple[str, tuple[str, ...]]]:
             continue
         if parts and (ready := block()):
             yield ready
-        parts, linked = [], 0
+        parts, linked, own = [], 0, ()
         if tag in NOT_ANCESTORS:
+            # A mark of the block itself says more than one of what holds it.
+            own = () if found["end"] else 3 * _ancestor(tag, found["attributes"])[1:]
             continue
         if not found["end"]:
             if not found["attributes"].endswith("/"):
@@ -111,7 +114,7 @@ class BlockField:
         return " ".join(reversed(kept))
 
 
-def fit_field(pages: Iterable[list[tuple[tuple[str, ...], bool]]], rounds: int = 200, ridge: float = 0.02) -> BlockField:
+def fit_field(pages: Iterable[list[tuple[tuple[str, ...], bool]]], rounds: int = 200, ridge: float = 0.0003) -> BlockField:
     """Maximise the penalised likelihood of labelled block sequences.
 
     Forward and backward sums run over all pages at once, block by block."""

@@ -107,11 +107,11 @@ def _document_frequencies(labelled: DataFrame) -> tuple[np.ndarray, int]:
 def train_language_model(labelled: DataFrame, texts_per_language: int = 1000, clusters: int = 4) -> LanguageModel:
     """Fit on (doc_id, text, lang).  N-gram weights come from all labelled texts;
     centroids from about ``texts_per_language`` texts of each language, chosen
-    by a hash of doc_id.  Raises ValueError if no row has text and language."""
+    by a hash of doc_id.  Without any labelled text the model knows no language."""
     labelled = labelled.where("text is not null and lang is not null")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.empty((0, DIMENSIONS), np.float32), np.empty(0, np.float32), np.empty(0))
     frequencies, total = _document_frequencies(labelled)
     weights = np.log((1 + total) / (1 + frequencies)).astype(np.float32) + 0.05
 
@@ -149,8 +149,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Texts that are null or have no letter get language ``und``, score 0 and are
     rejected; other texts always get the nearest language, and are rejected if
-    they are far from all centroids.
+    they are far from all centroids.  A model that knows no language gives ``und``
+    and score 0 to every text, and rejects only those without a letter.
     """
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0),
+                                 "rejected": ~whole_text().rlike(r"\p{L}")})
     shared = docs.sparkSession.sparkContext.broadcast(astuple(model))
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")

@@ -26,7 +26,9 @@ ASIDES = ["<div class='ad'>*</div>", "<div class='ads advert advertisement'><p>*
           "<div class='notice alert'>*</div>", "<div class='cookie cookies consent gdpr'><p>*</p></div>",
           "<div class='newsletter subscribe signup'><p>*</p></div>", "<div class='related recommended more'><a>*</a></div>",
           "<div class='share social'><a>*</a></div>", "<form><p>*</p><label>*</label><button>*</button></form>",
-          "<div class='popup modal overlay'>*</div>", "<div role='complementary'>*</div>", "<div class='widget'>*</div>"]
+          "<div class='popup modal overlay'>*</div>", "<div role='complementary'>*</div>", "<div class='widget'>*</div>",
+          "<p class='ad'>*</p>", "<ul><li class='advert'>*</li></ul>", "<div class='advert'>*</div>", "<p class='notice alert'>*</p>",
+          "<p class='ads advertisement sponsored'>*</p>", "<p class='related share'>*</p>", "<aside class='sidebar'>*</aside>"]
 COMMENTS = ["<section class='comments' id='comments'><h2>*</h2><div class='comment'><p>*</p></div><div class='comment'><p>*</p></div></section>",
             "<div id='comments'><article class='comment'><p>*</p></article></div>", "<ol class='commentlist'><li>*</li></ol>",
             "<div class='discussion replies reply responses'><p>*</p></div>", "<div class='reader comment'><p>*</p></div>"]
@@ -47,7 +49,7 @@ def labelled_pages(pages: int = 400, seed: int = 7) -> list[list[tuple[tuple[str
     for _ in range(pages):
         pick = lambda kinds, most: [_filled(rng.choice(kinds), False, rng) for _ in range(rng.randint(0, most))]
         body = [_filled(rng.choice(BODY), True, rng) for _ in range(rng.randint(1, 8))]
-        for extra in pick(ASIDES, 2) + pick(COMMENTS, 1) * (rng.random() < 0.3):
+        for extra in pick(ASIDES, 4) + pick(COMMENTS, 1) * (rng.random() < 0.3):
             body.insert(rng.randint(0, len(body)), extra)
         page = "".join([*pick(HEADS, 1), *pick(MENUS, 2), *pick(ASIDES, 2), rng.choice(HOLDERS).format("".join(body)),
                         *pick(ASIDES, 2), *pick(COMMENTS, 1), *pick(FEET, 2)])
