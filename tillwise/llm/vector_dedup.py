@@ -19,6 +19,7 @@ Vectors with one label are compared by cosine.  Work goes in four steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,8 @@ ROUNDING = 0.01       # error of angles between half-precision vectors, in radia
 CANDIDATES = "node long, other long, gap float"
 
 
-def _split(order: int, size: int) -> np.ndarray:
+@cache
+def _planes(order: int, size: int) -> np.ndarray:
     return np.random.default_rng([order, size]).standard_normal((size, 62)).astype(np.float32)
 
 
@@ -55,7 +57,7 @@ def _prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 vector = vector / size
                 vector /= np.sqrt(vector @ vector)
                 chosen.append(k), unit.append(vector.tobytes()), half.append(vector.astype(np.float16).tobytes())
-                places.append([int(bits[vector.astype(np.float32) @ _split(o, len(vector)) > 0].sum()) for o in range(ORDERS)])
+                places.append([int(bits[vector.astype(np.float32) @ _planes(o, len(vector)) > 0].sum()) for o in range(ORDERS)])
         rows = pa.array(chosen, pa.int64())
         yield pa.RecordBatch.from_arrays(
             [batch.column("vec_id").take(rows), batch.column("kind").take(rows), pa.array(unit, pa.binary()),
