@@ -4,8 +4,10 @@ A byte goes if it lies in a passage of ``length`` bytes that also starts
 anywhere else in the corpus.  Sorting the suffixes at every byte would move many
 times the corpus, so suffixes are first sampled by content: of the q-grams in
 each window of ``length`` bytes the one with the smallest hash is its anchor.
-Equal windows have equal anchors, at the same place.  Anchors are put in buckets
-by q-gram, and windows whose anchor is alone in its bucket cannot repeat.
+Equal windows have equal anchors, at the same place.  On one side of its anchor
+at least, a window holds half of its other bytes.  So windows can only repeat
+where the anchor occurs again with the same bytes on that side; all others drop
+out before any text is moved.  The rest is put in buckets by q-gram.
 
 * Anchors whose whole surroundings agree settle each other at once.
 * The rest is refined inside its bucket: every position starts with the bucket
@@ -29,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.shingles import mixed, rolling_sums
+from tillwise.llm.shingles import ODD, mixed, rolling_sums
 from tillwise.llm.tables import row_key, stored
 
 GRAM = 50
@@ -72,7 +74,9 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 def anchors(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Text number, first and last window start, q-gram hash and hash of the
-    surroundings of every anchor."""
+    surroundings of every anchor, then hashes of the anchor with half a window on
+    its left and on its right; 0 where no window reaches that far."""
+    half = (length - GRAM + 1) // 2
     for data, parts in _pieces(texts, length):
         sums, factors = rolling_sums(data)
         grams = mixed((sums[GRAM:] - sums[:-GRAM]) * factors[:-GRAM])
@@ -90,8 +94,12 @@ def anchors(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]
         part, anchor = part[new], anchor[start][new]
         around = mixed((sums[last + length] - sums[first]) * factors[first])
         around = mixed(around + ((anchor - first) * 1024 + last - first).astype(np.uint64))
+        before, after = anchor - half, anchor + GRAM + half
+        left = np.where(before >= first, mixed((sums[anchor + GRAM] - sums[before]) * factors[before]), 0)
+        right_end = np.minimum(after, len(data))
+        right = np.where(after <= last + length, mixed((sums[right_end] - sums[anchor]) * factors[anchor] + ODD), 0)
         shift = parts[part, 1] - (ends - parts[:, 2])[part]
-        yield parts[part, 0], first + shift, last + shift, grams[anchor], around
+        yield parts[part, 0], first + shift, last + shift, grams[anchor], around, left, right
 
 
 def repeated_windows(surroundings: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,11 +131,11 @@ def _find_anchors(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [(text or "").encode() for text in batch.column("text").to_pylist()]
-            for text, first, last, gram, around in anchors(texts, length):
+            for text, first, last, *hashes in anchors(texts, length):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("node").take(pa.array(text)), pa.array(first), pa.array((last - first).astype(np.int32)),
-                     pa.array(gram.view(np.int64)), pa.array(around.view(np.int64))],
-                    names=["node", "first", "more", "gram", "around"])
+                     *(pa.array(x.view(np.int64)) for x in hashes)],
+                    names=["node", "first", "more", "gram", "around", "left", "right"])
     return find
 
 
@@ -205,36 +213,39 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 reach = at = max(reach, end)
             kept = b"".join([*kept, data[at:]])
             rows.append({"doc_id": doc_id, "n_bytes": len(data), "n_removed": len(data) - len(kept), "n_spans": runs,
-                         "kept": kept, "kept_sha256": hashlib.sha256(kept).hexdigest()})
+                         "kept": kept, "kept_sha256": hashlib.sha256(kept).hexdigest(), "kept_text": kept.decode(errors="ignore")})
         yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
             [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
-             ("kept", pa.binary()), ("kept_sha256", pa.string())]))
+             ("kept", pa.binary()), ("kept_sha256", pa.string()), ("kept_text", pa.string())]))
 
 
 def remove_passages(docs: DataFrame, length: int = 400, large_bucket: int = LARGE_BUCKET) -> DataFrame:
-    """One row per document: doc_id, n_bytes, n_removed, n_spans, kept, kept_sha256.
+    """One row per document: doc_id, n_bytes, n_removed, n_spans, kept, kept_sha256, kept_text.
 
-    ``kept`` holds the remaining UTF-8 bytes; ``n_spans`` counts the maximal runs
-    taken out.  Passages never cross documents; a fully repeated row counts as
-    another place.  Null and short texts lose nothing.  ``length`` must be from
-    ``GRAM`` to 1000.
+    ``kept`` holds the remaining UTF-8 bytes, ``kept_text`` the whole characters
+    among them; ``n_spans`` counts the maximal runs taken out.  Passages never cross documents; a fully repeated row counts as
+    another place.  Null and short texts lose nothing; an empty table gives no
+    rows.  ``length`` must be from ``GRAM`` to 1000.
     """
     node = row_key()
     # Read twice below with the same columns in one query, so Spark shuffles the texts once.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", node.alias("node")).repartition("node")
     found = stored(docs.select(node.alias("node"), "text").mapInArrow(
-        _find_anchors(length), "node binary, first long, more int, gram long, around long"))
-
-    # Stored, so that Spark can split the join where one q-gram is very common.
-    shared = stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"))
-    found = stored(found.join(shared, "gram"))
-    alike = found.groupBy("gram", "around").agg(F.count("*").alias("times"), F.min(F.struct("node", "first", "more")).alias("one"))
-    buckets = stored(alike.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1"))
-    settled = (found.join(alike.where("times > 1").select("gram", "around"), ["gram", "around"])
-               .select("node", F.col("first").alias("start"), (F.col("first") + F.col("more") + length).alias("end")))
+        _find_anchors(length), "node binary, first long, more int, gram long, around long, left long, right long"))
+
+    # One row for all anchors with equal surroundings, so that copies count once from here on.
+    alike = stored(found.groupBy("gram", "around").agg(
+        F.count("*").alias("times"), F.min(F.struct("node", "first", "more", "left", "right")).alias("one")))
+    # Results of their own, so that Spark can split these joins where one passage or side is very common.
+    settled = stored(found.join(alike.where("times > 1").select("gram", "around"), ["gram", "around"])
+                     .select("node", F.col("first").alias("start"), (F.col("first") + F.col("more") + length).alias("end")))
+    sides = alike.select("gram", "one.node", "one.first", "one.more", F.explode(F.array("one.left", "one.right")).alias("side")).where("side <> 0")
+    again = sides.groupBy("side").agg(F.count("*").alias("n")).where("n > 1").select("side")
+    open_anchors = stored(sides.join(again, "side").drop("side")).distinct()
+    buckets = stored(open_anchors.groupBy("gram").agg(F.count("*").alias("kinds")))
 
     def surroundings(chosen: DataFrame) -> DataFrame:
-        wanted = (alike.join(chosen, "gram").select("gram", "one.*").groupBy("node")
+        wanted = (open_anchors.join(chosen, "gram").groupBy("node")
                   .agg(F.collect_list(F.struct("gram", "first", "more")).alias("wanted")))
         return texts.join(wanted, "node").mapInArrow(_cut_surroundings(length), SURROUNDINGS)
 
@@ -253,4 +264,4 @@ def remove_passages(docs: DataFrame, length: int = 400, large_bucket: int = LARG
             .select("node", (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + length).alias("end")))
     listed = spans.groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return texts.join(listed, "node", "left").select("doc_id", "text", "spans").mapInArrow(
-        _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+        _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string, kept_text string")
