@@ -8,11 +8,13 @@ the signature's registers, which keeps the earliest.  Two signatures then agree
 on a register with a probability equal to the bags' weighted Jaccard similarity.
 
 Equal texts count once.  Texts that agree on a whole band of registers are
-candidates and are verified on the full bags.  In a large bucket each text is
-first compared with one text of the bucket.  Texts linked to it are in one class
-already; all others are compared with every text of the bucket, on full bags and
-in blocks of bounded size, so that no link is lost and no task holds a bucket.
-Linked texts form classes.
+candidates and are verified on the full bags.  A large bucket is led by one of
+its texts, chosen by a hash that is the same in all buckets.  Buckets that hold
+much the same texts so have the same leader and are joined to one circle, in
+which each text counts once.  Every text is first compared with its leader.
+Texts linked to it are in one class already; all others are compared with every
+text of the circle, on full bags and in blocks of bounded size, so that no link
+is lost and no task holds a circle.  Linked texts form classes.
 """
 
 from __future__ import annotations
@@ -160,39 +162,41 @@ def _block_links(similarity: float, words: int):
 
 def candidate_pairs(signed: DataFrame, similarity: float, small_bucket: int = 8) -> tuple[DataFrame, DataFrame]:
     """Distinct (node, other) whose signatures agree nearly as much as ``similarity``,
-    and the members of large buckets.
+    and the circles of large buckets as (node, size, other), ``other`` being the leader.
 
     In buckets of up to ``small_bucket`` texts all pairs are compared.  In larger
-    ones each text is compared with one that a hash picks, named ``other`` there."""
+    ones each text is compared with the leader only."""
     margin = 4 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
     agreement = F.size(F.filter(F.zip_with("registers", "others", lambda a, b: a == b), lambda same: same)) / REGISTERS
     members = signed.select("node", "size", F.explode("bands").alias("bucket"))
-    buckets = (members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", "bucket"), "node"))["node"].alias("other"),
+    buckets = (members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("other"),
                                              F.count("*").alias("n")).where("n > 1"))
     together = stored(members.join(buckets, "bucket"))
-    small, large = together.where(F.col("n") <= small_bucket), together.where(F.col("n") > small_bucket)
+    small = together.where(F.col("n") <= small_bucket)
+    circles = together.where(F.col("n") > small_bucket).select("node", "size", "other").distinct()
     pairs = (small.select("node", "bucket").join(small.select("bucket", F.col("node").alias("other")), "bucket")
              .where("node > other").select("node", "other")
-             .unionByName(large.where("node <> other").select("node", "other")).distinct())
+             .unionByName(circles.where("node <> other").select("node", "other")).distinct())
     near = (pairs.join(signed.select("node", "registers"), "node")
             .join(signed.select(F.col("node").alias("other"), F.col("registers").alias("others")), "other")
             .where(agreement >= similarity - margin).select("node", "other"))
-    return near, large
+    return near, circles
 
 
-def links_in_large_buckets(large: DataFrame, alike: DataFrame, texts: DataFrame, similarity: float, words: int) -> DataFrame:
-    """Links of all texts that ``alike`` does not link to the picked text of their bucket."""
-    placed = stored(large.join(alike.select("node", "other", F.lit(True).alias("linked")), ["node", "other"], "left")
-                    .select("bucket", "node", "size", (F.col("linked").isNull() & (F.col("node") != F.col("other"))).alias("open")))
+def links_in_circles(circles: DataFrame, alike: DataFrame, texts: DataFrame, similarity: float, words: int) -> DataFrame:
+    """Links of all texts that ``alike`` does not link to the leader of their circle."""
+    placed = stored(circles.join(alike.select("node", "other", F.lit(True).alias("linked")), ["node", "other"], "left")
+                    .select(F.col("other").alias("circle"), "node", "size",
+                            (F.col("linked").isNull() & (F.col("node") != F.col("other"))).alias("open")))
     parts = lambda which: F.ceil(F.greatest(F.count(which) / BLOCK_TEXTS, F.sum(F.when(which, F.col("size"))) / BLOCK_BYTES)).cast("int")
     is_open = F.when(F.col("open"), True)
-    cut = placed.join(placed.groupBy("bucket").agg(parts(is_open).alias("rows"), parts(F.lit(True)).alias("columns"),
-                                                   F.count(is_open).alias("n_open")).where("n_open > 0"), "bucket")
-    own = lambda count: F.pmod(F.xxhash64("node", "bucket"), F.col(count)).cast("int")
+    cut = placed.join(placed.groupBy("circle").agg(parts(is_open).alias("rows"), parts(F.lit(True)).alias("columns"),
+                                                   F.count(is_open).alias("n_open")).where("n_open > 0"), "circle")
+    own = lambda count: F.pmod(F.xxhash64("node", "circle"), F.col(count)).cast("int")
     each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    blocks = (cut.where("open").select("bucket", "node", "open", own("rows").alias("row"), each("columns").alias("column"))
-              .unionByName(cut.select("bucket", "node", F.lit(False).alias("open"), each("rows").alias("row"), own("columns").alias("column"))))
-    return (blocks.join(texts, "node").groupBy("bucket", "row", "column")
+    blocks = (cut.where("open").select("circle", "node", "open", own("rows").alias("row"), each("columns").alias("column"))
+              .unionByName(cut.select("circle", "node", F.lit(False).alias("open"), each("rows").alias("row"), own("columns").alias("column"))))
+    return (blocks.join(texts, "node").groupBy("circle", "row", "column")
             .applyInPandas(_block_links(similarity, words), "node binary, other binary").where("node <> other"))
 
 
@@ -202,7 +206,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5) ->
     Words are parted by white space and compared in lower case.  Texts whose bags
     overlap by ``similarity`` or more are linked, and linked texts form a class,
     of which one row stays.  Null texts and texts without words are alone in their
-    class.  Fully repeated rows share a class, and one of them stays.
+    class.  Fully repeated rows share a class, and one of them stays.  An empty
+    table gives no rows.
     """
     text = F.lower(whole_text())
     # Equal texts share a node; texts without words have one for each row.
@@ -210,14 +215,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5) ->
     texts = docs.select(node.alias("node"), text.alias("text"))
     signed = stored(texts.mapInArrow(_sign(words), "node binary, bands array<long>, registers array<short>, size long")
                     .dropDuplicates(["node"]))
-    pairs, large = candidate_pairs(signed, similarity)
+    pairs, circles = candidate_pairs(signed, similarity)
     once = texts.dropDuplicates(["node"])
     alike = (stored(pairs).join(once, "node")
              .join(once.select(F.col("node").alias("other"), F.col("text").alias("other_text")), "other")
              .where(_overlap(words)("text", "other_text") >= similarity).select("node", "other"))
-    if large.take(1):
+    if circles.take(1):
         alike = stored(alike)
-        alike = alike.unionByName(links_in_large_buckets(large, alike, once, similarity, words))
+        alike = alike.unionByName(links_in_circles(circles, alike, once, similarity, words))
     rows = stored(docs.groupBy("doc_id", row_key().alias("row"), node.alias("node")).agg(F.count("*").alias("copies"))
                   .join(connected(alike), "node", "left").withColumn("root", F.coalesce("root", "node")))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
