@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import churn, customers, history, orders, reports, rfm, staging, trends
+from tillwise.operators import churn, customers, history, orders, places, reports, rfm, staging, trends
 from tillwise.plans import checks
 from tillwise.plans.build import daily_build as run_daily_build
 from tillwise.plans.pipeline import CustomerAnalytics
@@ -194,6 +194,29 @@ def products_bought_together(spark, source_dir): return trends.products_bought_t
     _ca(spark, source_dir).stage_order_items)
 
 
+RETURN_CUTOFF = dt.datetime(2023, 9, 1)
+
+
+def return_probability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each person known on 2023-09-01 was to order within 180 days."""
+    from tillwise.operators.returns import return_probability as learn
+    return learn(_ca(spark, source_dir).customer_orders, RETURN_CUTOFF)
+
+
+def city_name_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One name per state for every spelling of a city in the raw sources."""
+    ca = _ca(spark, source_dir)
+    return places.city_name_map(ca.stage_customers.select("customer_state", "customer_city"),
+                                ca.stage_sellers.select("seller_state", "seller_city"),
+                                ca.raw("geolocation").select("geolocation_state", "geolocation_city"))
+
+
+def shipping_lanes(spark: SparkSession, source_dir: str) -> DataFrame:
+    ca = _ca(spark, source_dir)
+    return places.shipping_lanes(ca.stage_order_items, ca.stage_orders, ca.stage_customers, ca.stage_sellers,
+                                 ca.stage_geolocation)
+
+
 # -- checks --------------------------------------------------------------
 def check_not_null(spark, source_dir): return checks.not_null_counts(_ca(spark, source_dir))
 def check_unique(spark, source_dir): return checks.unique_violations(_ca(spark, source_dir))
