@@ -9,7 +9,7 @@ from tests.helpers import rows_of
 from tillwise.plans.pipeline import CustomerAnalytics
 from tillwise.sources.marketplace import SOURCE_FILES
 from tillwise.sources.schemas import ORDER_REVIEWS
-from tillwise.streaming import upserts
+from tillwise.streaming import settlement, upserts
 
 
 def _split(spark, source, name, parts):
@@ -61,3 +61,13 @@ def test_streams_start_anew_on_rewritten_files(spark, small_dir, tmp_path):
         ca = CustomerAnalytics.from_folder(spark, str(tmp_path))
         assert rows_of(upserts.run_items_enriched_stream(spark, str(tmp_path))) == rows_of(ca.order_items_enriched.distinct())
         assert rows_of(upserts.run_latest_review_stream(spark, str(tmp_path))) == rows_of(ca.stage_order_reviews)
+
+
+def test_small_files_share_a_batch(spark, small_dir, tmp_path):
+    runs = {"order_items": [settlement.run_settlement_stream]}
+    for name, jobs in runs.items():
+        source = _as_parts(spark, small_dir, name, 6)
+        for job in jobs:
+            run = tmp_path / job.__name__
+            job(spark, source, str(run))
+            assert len(list(run.glob("table/batch_id=*"))) == 1

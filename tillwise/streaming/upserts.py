@@ -26,6 +26,10 @@ from tillwise.session import run_dir_for
 from tillwise.sources.marketplace import SOURCE_FILES
 from tillwise.sources.schemas import ORDER_ITEMS, ORDER_REVIEWS
 
+# Every batch visits all parts of the state and reads the lookups again, so small
+# files are taken together.
+BATCH_BYTES = 1 << 30
+
 
 def keep_best_per_key(stream: DataFrame, key: str, rank: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Streaming aggregation holding, per key, the row greatest by ``rank``
@@ -71,11 +75,11 @@ def read_items_enriched(spark: SparkSession, log_dir: str) -> DataFrame:
     return top_by(spark.read.parquet(log_dir), ["order_item_key"], cols[1:], cols[1:]).select(*cols)
 
 
-def read_source_stream(spark: SparkSession, source_dir: str, name: str, schema) -> DataFrame:
-    """A raw source as a stream, one file at a time; it may be stored as a
-    single file or as a folder of part files.  The bracket makes the path a
-    pattern, which a stream accepts for either."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+def read_source_stream(spark: SparkSession, source_dir: str, name: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A raw source as a stream in batches of about ``batch_bytes``, however many
+    files that is; it may be stored as a single file or as a folder of part files.
+    The bracket makes the path a pattern, which a stream accepts for either."""
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{source_dir.rstrip('/')}/{SOURCE_FILES[name]}.parque[t]"))
 
 
