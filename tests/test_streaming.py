@@ -64,7 +64,8 @@ def test_streams_start_anew_on_rewritten_files(spark, small_dir, tmp_path):
 
 
 def test_small_files_share_a_batch(spark, small_dir, tmp_path):
-    runs = {"order_items": [settlement.run_settlement_stream]}
+    runs = {"order_items": [settlement.run_settlement_stream],
+            "order_reviews": [upserts.run_latest_review_stream]}
     for name, jobs in runs.items():
         source = _as_parts(spark, small_dir, name, 6)
         for job in jobs:
