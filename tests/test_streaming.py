@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from tests.helpers import rows_of
 from tillwise.plans.pipeline import CustomerAnalytics
 from tillwise.sources.marketplace import SOURCE_FILES
-from tillwise.sources.schemas import ORDER_REVIEWS
+from tillwise.sources.schemas import ORDER_ITEMS, ORDER_REVIEWS
 from tillwise.streaming import settlement, upserts
 
 
@@ -64,7 +64,7 @@ def test_streams_start_anew_on_rewritten_files(spark, small_dir, tmp_path):
 
 
 def test_small_files_share_a_batch(spark, small_dir, tmp_path):
-    runs = {"order_items": [settlement.run_settlement_stream],
+    runs = {"order_items": [upserts.run_items_enriched_stream, settlement.run_settlement_stream],
             "order_reviews": [upserts.run_latest_review_stream]}
     for name, jobs in runs.items():
         source = _as_parts(spark, small_dir, name, 6)
@@ -72,3 +72,12 @@ def test_small_files_share_a_batch(spark, small_dir, tmp_path):
             run = tmp_path / job.__name__
             job(spark, source, str(run))
             assert len(list(run.glob("table/batch_id=*"))) == 1
+
+
+def test_items_stream_in_several_batches(spark, small_dir, tmp_path):
+    source = _as_parts(spark, small_dir, "order_items", 4)
+    ca = CustomerAnalytics.from_folder(spark, source)
+    stream = upserts.read_source_stream(spark, source, "order_items", ORDER_ITEMS, batch_bytes=1)
+    upserts.write_upsert_log(upserts.items_enriched_stream(stream, ca), f"{tmp_path}/t", f"{tmp_path}/p").awaitTermination()
+    assert len(list(tmp_path.glob("t/batch_id=*"))) == 4
+    assert rows_of(upserts.read_items_enriched(spark, f"{tmp_path}/t")) == rows_of(ca.order_items_enriched.distinct())
