@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
-from tillwise.operators.customers import dim_customers, person_facts
+from tillwise.operators.customers import dim_customers, person_facts, with_payments
 from tillwise.plans.dimension import COLUMNS, RUN, current_dimension, dimension_run, start_dimension
 from tillwise.plans.pipeline import CustomerAnalytics
 from tillwise.sources.tables import ensure_namespace, stored_table
@@ -33,3 +33,18 @@ def test_runs_equal_full_builds(spark, odd_dir):
         before = after
     dimension_run(spark, table, bought, paid, dt.datetime(2022, 1, 1))  # an earlier run again
     assert rows_of(current_dimension(stored_table(spark, table))) == rows_of(full)
+
+
+def test_stored_rows_stay_in_their_buckets(spark, small_dir, capsys):
+    ca = CustomerAnalytics.from_folder(spark, small_dir)
+    bought = with_payments(ca.customer_orders, ca.order_payments_summary)
+    ensure_namespace(spark, "tw_dimension")
+    table = "tw_dimension.bucketed"
+    start_dimension(spark, table)
+    for at in (dt.datetime(2022, 1, 1), dt.datetime(2024, 3, 1)):
+        dimension_run(spark, table, bought, None, at)
+    current_dimension(stored_table(spark, table)).explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and "Exchange" not in plan
+    known = bought.where(F.col("order_purchase_timestamp") < F.lit(at).cast("timestamp_ntz"))
+    assert rows_of(current_dimension(stored_table(spark, table))) == rows_of(dim_customers(person_facts(known)).select(COLUMNS))

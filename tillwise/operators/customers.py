@@ -34,16 +34,22 @@ def rfm_included(excluded: tuple[str, ...] = RFM_EXCLUDED_STATUSES) -> Column:
     return status.isNotNull() & ~status.isin(*excluded)
 
 
+def with_payments(customer_orders: DataFrame, payments_summary: DataFrame) -> DataFrame:
+    """Each order row with what was paid for the order, NULL if nothing was."""
+    return customer_orders.join(payments_summary.select("order_id", "total_payment_value"), "order_id", "left")
+
+
 def person_facts(customer_orders: DataFrame, payments_summary: DataFrame | None = None,
                  reviews: DataFrame | None = None,
                  excluded: tuple[str, ...] = RFM_EXCLUDED_STATUSES) -> DataFrame:
     """One row per person (NULL forms one group) with every feature the marts
     need.  ``payments_summary`` and ``reviews`` (staged, one per order) are
-    optional; their columns are NULL when left out."""
+    optional; their columns are NULL when left out.  Orders that already come
+    ``with_payments`` need no summary."""
     rows = customer_orders
     if payments_summary is not None:
-        rows = rows.join(payments_summary.select("order_id", "total_payment_value"), "order_id", "left")
-    else:
+        rows = with_payments(rows, payments_summary)
+    elif "total_payment_value" not in rows.columns:
         rows = rows.withColumn("total_payment_value", F.lit(None).cast("decimal(20,2)"))
     if reviews is not None:
         rows = rows.join(reviews.select("order_id", "review_score"), "order_id", "left")

@@ -327,9 +327,9 @@ def customer_dimension_updates(spark: SparkSession, source_dir: str) -> DataFram
     ensure_checkpoint_dir(spark)
     table = qualified(MART_NAMESPACE, "customer_dimension")
     start_dimension(spark, table)
-    bought, paid = ca.customer_orders.checkpoint(), ca.order_payments_summary.checkpoint()
+    bought = customers.with_payments(ca.customer_orders, ca.order_payments_summary).checkpoint()
     for at in history.month_starts(REBUILD_FIRST, MIGRATION_LAST):
-        dimension_run(spark, table, bought, paid, at)
+        dimension_run(spark, table, bought, None, at)
     return stored_table(spark, table).select(F.col(RUN).cast("timestamp_ntz").alias("run_month"), *COLUMNS, "is_new")
 
 

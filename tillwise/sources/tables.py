@@ -90,16 +90,32 @@ def stored_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def create_parted_table(spark: SparkSession, name: str, schema: str, part: str) -> None:
-    """An empty table split by the text column ``part``, in place of any old one."""
+def create_parted_table(spark: SparkSession, name: str, schema: str, part: str,
+                        buckets: tuple[int, str] | None = None) -> None:
+    """An empty table split by the text column ``part``, in place of any old one.
+    ``buckets`` (number, column) also deals the rows of each part by a column, so
+    that joins on it leave the stored rows where they are."""
+    dealt = f"CLUSTERED BY (`{buckets[1]}`) INTO {buckets[0]} BUCKETS " if buckets else ""
     spark.sql(f"DROP TABLE IF EXISTS {_next_name(name)}")
-    spark.sql(f"CREATE TABLE {_next_name(name)} ({schema}) USING parquet PARTITIONED BY (`{part}`) "
+    spark.sql(f"CREATE TABLE {_next_name(name)} ({schema}) USING parquet PARTITIONED BY (`{part}`) {dealt}"
               f"LOCATION '{new_version_location(spark, name)}'")
     _complete_replacement(spark, name)
 
 
-def replace_parts(rows: DataFrame, name: str, part: str, touched: Sequence[str]) -> None:
-    """Replace the ``touched`` parts of a table split by the text column ``part``.
+def _write_buckets(rows: DataFrame, name: str, part: str, buckets: tuple[int, str], location: str) -> None:
+    """Write parts in buckets, which Spark does for named tables only; the name is
+    dropped again and the files stay."""
+    namespace, table = _parts(name)
+    written = qualified(namespace, f"{table}__parts")
+    rows.sparkSession.sql(f"DROP TABLE IF EXISTS {written}")
+    rows.write.partitionBy(part).bucketBy(*buckets).option("path", location).format("parquet").saveAsTable(written)
+    rows.sparkSession.sql(f"DROP TABLE {written}")
+
+
+def replace_parts(rows: DataFrame, name: str, part: str, touched: Sequence[str],
+                  buckets: tuple[int, str] | None = None) -> None:
+    """Replace the ``touched`` parts of a table split by the text column ``part``;
+    ``buckets`` are those that the table was created with.
 
     ``rows`` holds what these parts shall contain.  It is written to a new folder;
     then each part moves there in one catalog step.  The files of all other parts
@@ -107,7 +123,10 @@ def replace_parts(rows: DataFrame, name: str, part: str, touched: Sequence[str])
     of them whole."""
     spark = rows.sparkSession
     location = new_version_location(spark, name)
-    rows.write.partitionBy(part).parquet(location)
+    if buckets:
+        _write_buckets(rows, name, part, buckets, location)
+    else:
+        rows.write.partitionBy(part).parquet(location)
     files = spark.read.schema(rows.schema).parquet(location).inputFiles()
     folders = {unquote(file).rsplit("/", 1)[0] for file in files}
     filled = {unquote(folder.rsplit("=", 1)[1]): folder for folder in folders}
