@@ -119,6 +119,15 @@ def test_repeated_passages(spark, large_bucket):
     assert sorted((r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found) == sorted(expected)
 
 
+def test_passage_removal_shuffles_texts_once(spark, capsys):
+    found = passage_dedup.remove_passages(documents(spark, odd_rows()))
+    found.collect()
+    capsys.readouterr()
+    found.explain()
+    final, _ = capsys.readouterr().out.split("== Initial Plan ==", 1)
+    assert "ReusedExchange [doc_id" in final
+
+
 def test_empty_tables(spark):
     none = documents(spark, [(1, "a")]).where("false")
     assert exact_dedup.find_copies(none).count() == 0
